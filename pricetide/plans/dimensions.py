@@ -9,6 +9,7 @@ from pricetide.functions.json_fields import address_region, coordinates
 from pricetide.functions.projection import EPSG_3347, LambertConformalConic
 from pricetide.functions.regions import PROVINCE_IDS, region_from_id, region_from_label
 from pricetide.operators.spatial import DEFAULT_BAND, DEFAULT_CELL, covers_pairs
+from pricetide.plans.sql_common import DIM_DIVISION_CTE, DIM_STORE_CTES, region_from_id_sql
 
 DIM_STORE_COLUMNS = [
     "id", "retailer_name", "parent_retailer_name", "store_address", "version", "r_id",
@@ -69,3 +70,12 @@ def store_dimension(stores: DataFrame, boundaries: DataFrame,
     return located.withColumn(
         "region_code", region_from_label(address_region(F.col("store_address")))
     ).select(*DIM_STORE_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the dimensions return.
+
+DIM_CENSUS_DIVISION_SQL = f"WITH {DIM_DIVISION_CTE} SELECT * FROM dim_census_division"
+DIM_STORE_SQL = f"WITH {DIM_STORE_CTES} SELECT * EXCLUDE (rid) FROM dim_store"
+SPATIAL_COVERS_JOIN_SQL = f"WITH {DIM_STORE_CTES} SELECT id, version, census_division_id FROM dim_store"
+REGION_ID_TO_CODE_SQL = (f"SELECT cduid, pruid, {region_from_id_sql('pruid')} AS region_code "
+                         "FROM census_divisions")

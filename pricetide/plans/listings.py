@@ -15,6 +15,7 @@ from pricetide.operators.intervals import (
     expand_to_days,
     live_on,
 )
+from pricetide.plans.sql_common import DIM_STORE_CTES, END, LIVE_DAYS_CTE, START, ratio_sql
 from pricetide.session import broadcast_if_small
 
 HISTORY_COLUMNS = ["listing_id", "store_id", "product_id", "currency", "unit", "price",
@@ -269,3 +270,128 @@ def validated_rows(flagged: DataFrame) -> DataFrame:
     for r in QUARANTINE_REASONS:
         bad = bad | F.col(r)
     return flagged.where(~bad & ~F.col("repeat")).select(*HISTORY_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the listing reports return.
+_HISTORY = "product_listings_history"
+
+SOURCE_SCAN_SQL = f"SELECT {', '.join(HISTORY_COLUMNS)} FROM {_HISTORY}"
+
+INTERVAL_CALENDAR_JOIN_SQL = f"""
+WITH {LIVE_DAYS_CTE}
+SELECT calendar_date, listing_id, store_id, product_id, currency, unit, price FROM live"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM {_HISTORY} WHERE effective_from IS NOT NULL),
+o AS (SELECT *, row_number() OVER w AS n, lag(price) OVER w AS previous_price FROM v
+      WINDOW w AS (PARTITION BY listing_id ORDER BY effective_from, effective_to NULLS LAST,
+                   price NULLS FIRST))
+SELECT listing_id, store_id, product_id, effective_from AS changed_at, previous_price, price,
+       {ratio_sql('price - previous_price', 'previous_price', 4)} AS price_chng
+FROM o WHERE n > 1"""
+
+LISTING_DURATION_STATS_SQL = f"""
+SELECT product_id, count(*) AS versions,
+       avg(epoch_us(effective_to) - epoch_us(effective_from)) / 86400000000.0 AS mean_days,
+       max(epoch_us(effective_to) - epoch_us(effective_from)) / 86400000000.0 AS max_days
+FROM (SELECT DISTINCT * FROM {_HISTORY})
+WHERE effective_from IS NOT NULL AND effective_to IS NOT NULL AND effective_to >= effective_from
+GROUP BY product_id"""
+
+LISTING_TURNOVER_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM {_HISTORY}),
+cal AS (SELECT CAST(x AS DATE) AS calendar_date
+        FROM generate_series(DATE '{START}', DATE '{END}', INTERVAL 1 DAY) t(x))
+SELECT c.calendar_date,
+       (SELECT count(*) FROM d WHERE CAST(d.effective_from AS DATE) = c.calendar_date) AS starts,
+       (SELECT count(*) FROM d WHERE CAST(d.effective_to AS DATE) = c.calendar_date) AS ends
+FROM cal c"""
+
+LISTING_AVAILABILITY_SPANS_SQL = f"""
+WITH v AS (SELECT DISTINCT listing_id, effective_from, effective_to,
+                  coalesce(effective_to, TIMESTAMP '9999-12-31') AS e
+           FROM (SELECT DISTINCT * FROM {_HISTORY})
+           WHERE effective_from IS NOT NULL
+             AND (effective_to IS NULL OR effective_to >= effective_from)),
+r AS (SELECT v.*, max(e) OVER (PARTITION BY listing_id ORDER BY effective_from, effective_to NULLS LAST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM v),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR effective_from > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY listing_id ORDER BY effective_from, effective_to NULLS LAST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span FROM r)
+SELECT listing_id, min(effective_from) AS span_start,
+       CASE WHEN bool_or(effective_to IS NULL) THEN NULL ELSE max(effective_to) END AS span_end,
+       count(*) AS versions
+FROM g GROUP BY listing_id, span"""
+
+LATE_LISTING_REPORT_SQL = f"""
+SELECT listing_id, store_id, product_id, effective_from, extracted_at,
+       (epoch_us(extracted_at) - epoch_us(effective_from)) / 86400000000.0 AS lag_days
+FROM (SELECT DISTINCT * FROM {_HISTORY})
+WHERE effective_from IS NOT NULL
+  AND epoch_us(extracted_at) - epoch_us(effective_from) > 7 * 86400000000"""
+
+PRICE_OUTLIER_FLAGS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM {_HISTORY} WHERE price > 0),
+r AS (SELECT product_id, currency, unit, price,
+             row_number() OVER (PARTITION BY product_id, currency, unit ORDER BY price) AS pos,
+             count(*) OVER (PARTITION BY product_id, currency, unit) AS n FROM d),
+m AS (SELECT product_id, currency, unit, price AS median_price FROM r WHERE pos = (n + 1) // 2)
+SELECT d.listing_id, d.store_id, d.product_id, d.currency, d.unit, d.effective_from, d.price,
+       m.median_price
+FROM d JOIN m ON d.product_id IS NOT DISTINCT FROM m.product_id
+             AND d.currency IS NOT DISTINCT FROM m.currency AND d.unit IS NOT DISTINCT FROM m.unit
+WHERE d.price > m.median_price * 10 OR d.price < m.median_price / 10"""
+
+PRODUCT_PRICE_SPREAD_SQL = f"""
+WITH {LIVE_DAYS_CTE}
+SELECT calendar_date, product_id, currency, unit, min(price) AS min_price, max(price) AS max_price,
+       count(DISTINCT store_id) AS stores
+FROM live GROUP BY ALL"""
+
+CHEAPEST_LISTING_PER_DIVISION_SQL = f"""
+WITH {DIM_STORE_CTES}, {LIVE_DAYS_CTE},
+p AS (SELECT DISTINCT id, census_division_id FROM dim_store WHERE census_division_id IS NOT NULL),
+x AS (SELECT l.calendar_date, p.census_division_id, l.product_id, l.currency, l.unit, l.price,
+             l.store_id
+      FROM live l JOIN p ON l.store_id = p.id WHERE l.price IS NOT NULL)
+SELECT calendar_date, census_division_id, product_id, currency, unit, min(price) AS min_price,
+       arg_min(store_id, (price, store_id)) AS store_id
+FROM x GROUP BY ALL"""
+
+TOP_PRODUCTS_BY_PROVINCE_SQL = f"""
+WITH {DIM_STORE_CTES}, {LIVE_DAYS_CTE},
+c AS (SELECT ds.region_code, l.product_id, count(*) AS listings
+      FROM live l JOIN dim_store ds ON l.store_id = ds.id
+      WHERE l.calendar_date = DATE '{END}' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY region_code ORDER BY listings DESC, product_id) AS rank
+      FROM c)
+SELECT region_code, CAST(rank AS INTEGER) AS rank, product_id, listings FROM r WHERE rank <= 10"""
+
+DAILY_ACTIVE_STORES_SQL = f"""
+WITH {DIM_STORE_CTES}, {LIVE_DAYS_CTE}
+SELECT l.calendar_date, ds.region_code, count(DISTINCT l.store_id) AS stores,
+       count(DISTINCT l.listing_id) AS listings
+FROM live l JOIN dim_store ds ON l.store_id = ds.id GROUP BY ALL"""
+
+LISTING_HISTORY_VALIDATION_SQL = f"""
+WITH h AS (SELECT * FROM {_HISTORY}),
+ids AS (SELECT DISTINCT id FROM stores),
+counts AS (SELECT
+  count(*) FILTER (WHERE effective_from IS NULL) AS null_start,
+  count(*) FILTER (WHERE effective_to < effective_from) AS ends_before_start,
+  count(*) FILTER (WHERE store_id NOT IN (SELECT id FROM ids WHERE id IS NOT NULL)) AS unknown_store,
+  count(*) FILTER (WHERE price IS NULL) AS null_price FROM h),
+rep AS (SELECT coalesce(sum(c - 1), 0) AS repeat
+        FROM (SELECT count(*) AS c FROM h GROUP BY {', '.join(HISTORY_COLUMNS)})),
+ov AS (SELECT count(*) AS overlap FROM h a WHERE a.effective_from IS NOT NULL AND EXISTS (
+         SELECT 1 FROM h b WHERE b.listing_id = a.listing_id AND b.effective_from IS NOT NULL
+           AND b.effective_from < a.effective_from
+           AND a.effective_from < coalesce(b.effective_to, TIMESTAMP '9999-12-31')))
+SELECT reason, CAST(n AS BIGINT) AS n FROM (
+  SELECT 'null_start' AS reason, null_start AS n FROM counts
+  UNION ALL SELECT 'ends_before_start', ends_before_start FROM counts
+  UNION ALL SELECT 'unknown_store', unknown_store FROM counts
+  UNION ALL SELECT 'null_price', null_price FROM counts
+  UNION ALL SELECT 'repeat', repeat FROM rep
+  UNION ALL SELECT 'overlap', overlap FROM ov)"""
