@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.session import broadcast_if_small
+from pricetide.session import broadcast_if_small, cut_lineage
 
 DEFAULT_CELL = 50_000.0  # metres, side of the bounding-box cells
 DEFAULT_BAND = 10_000.0  # metres, height of the edge bands
@@ -74,7 +74,7 @@ def covers_pairs(points: DataFrame, areas: DataFrame, keys: list[str], x: str =
     are carried through, so callers join the pairs back onto their rows by
     those keys. Points without a covering area are absent.
     """
-    edges = ring_edges(areas, id_col, geom_col)
+    edges = cut_lineage(ring_edges(areas, id_col, geom_col))
     boxes = edges.groupBy("area_id").agg(
         F.least(F.min("x1"), F.min("x2")).alias("bx0"), F.greatest(F.max("x1"), F.max("x2")).alias("bx1"),
         F.least(F.min("y1"), F.min("y2")).alias("by0"), F.greatest(F.max("y1"), F.max("y2")).alias("by1"),

@@ -24,8 +24,11 @@ def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store and division dimensions. The store dimension (with its spatial
+    join) is materialized once in the checkpoint folder: every consumer and
+    every size check reads it instead of recomputing the join."""
     boundaries = _src(spark, folder, "census_divisions")
-    return (dimensions.store_dimension(_src(spark, folder, "stores"), boundaries),
+    return (cut_lineage(dimensions.store_dimension(_src(spark, folder, "stores"), boundaries)),
             dimensions.division_dimension(boundaries))
 
 
@@ -146,10 +149,18 @@ def daily_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 
 
 def _by_month(metrics: DataFrame) -> DataFrame:
-    """Stored layout of the daily table: partitioned by calendar month, one
-    shuffle so each month's rows are written by few tasks."""
-    return (metrics.withColumn("calendar_month", F.trunc("calendar_date", "month"))
-            .repartition("calendar_month"))
+    """Stored layout of the daily table: partitioned by calendar month.
+
+    One shuffle groups rows by month and a hash slice of (day, product), so
+    each month is written by ``shuffle partitions / 16`` tasks (one file
+    each) and a hot product is spread over its days.
+    """
+    spark = metrics.sparkSession
+    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    month = F.trunc("calendar_date", "month")
+    return (metrics.withColumn("calendar_month", month)
+            .repartition(F.col("calendar_month"),
+                         F.pmod(F.xxhash64("calendar_date", "product_id"), F.lit(slices))))
 
 
 def product_timeseries_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -181,38 +192,55 @@ def fct_census_division(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     return spark.table(view)
 
 
-def product_timeseries_incremental(spark: SparkSession, folder: str, prev_as_of=None,
-                                   as_of=DEFAULT_AS_OF, from_date=None,
-                                   start=DEFAULT_START) -> DataFrame:
-    """Refresh only days from ``from_date`` of the stored daily table.
+def refresh_daily_table(spark: SparkSession, metrics: DataFrame, from_date,
+                        table: str = "metrics.product_timeseries_metrics") -> DataFrame:
+    """Replace the days from ``from_date`` of a stored daily table with the
+    same days of ``metrics`` (the full daily result of the current data).
 
-    Stored days before ``from_date`` are kept as they are; days from it are
-    recomputed. Only the month partitions from ``from_date`` on are rewritten
-    (the first one keeps its earlier stored days), and months that no longer
-    have rows are dropped. Re-running gives the same table.
+    Only month partitions from ``from_date`` on are rewritten; the first of
+    them keeps its stored days before ``from_date``. Months that no longer
+    have rows are dropped. The update is materialized before the write, so a
+    stopped run leaves the table as it was, and a re-run gives the same table.
     """
-    as_of = as_date(as_of)
-    prev_as_of = as_date(prev_as_of) if prev_as_of is not None else as_of - dt.timedelta(days=7)
-    from_date = as_date(from_date) if from_date is not None else prev_as_of - dt.timedelta(days=2)
+    from_date = as_date(from_date)
     first_month = from_date.replace(day=1)
-    table = "metrics.product_timeseries_metrics"
+    layer, name = table.split(".")
     if not spark.catalog.tableExists(table):
-        product_timeseries_metrics(spark, folder, prev_as_of, start)
+        sinks.write_table(_by_month(metrics), layer, name, ("calendar_month",))
+        spark.catalog.refreshTable(table)
+        return spark.table(table).select(*daily.METRIC_COLUMNS)
     stored = spark.table(table)
     kept = stored.where((F.col("calendar_month") == F.lit(first_month))
                         & (F.col("calendar_date") < F.lit(from_date))).select(*daily.METRIC_COLUMNS)
-    fresh = daily_metrics(spark, folder, as_of, start).where(F.col("calendar_date") >= F.lit(from_date))
+    fresh = metrics.where(F.col("calendar_date") >= F.lit(from_date))
     update = cut_lineage(_by_month(kept.unionByName(fresh)))
     stored_months = {r[0] for r in stored.where(F.col("calendar_month") >= F.lit(first_month))
                      .select("calendar_month").distinct().collect()}
     new_months = {r[0] for r in update.select("calendar_month").distinct().collect()}
-    sinks.replace_partitions(update, "metrics", "product_timeseries_metrics", ("calendar_month",))
+    sinks.replace_partitions(update, layer, name, ("calendar_month",))
     for month in sorted(stored_months - new_months):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (calendar_month = DATE'{month}')")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*daily.METRIC_COLUMNS)
 
 
+def product_timeseries_incremental(spark: SparkSession, folder: str, prev_as_of=None,
+                                   as_of=DEFAULT_AS_OF, from_date=None,
+                                   start=DEFAULT_START) -> DataFrame:
+    """Refresh only recent days of metrics.product_timeseries_metrics.
+
+    The stored table is the build for ``prev_as_of`` (built first when
+    absent); days from ``from_date`` (default two days before
+    ``prev_as_of``) are recomputed for ``as_of`` and merged in.
+    """
+    as_of = as_date(as_of)
+    prev_as_of = as_date(prev_as_of) if prev_as_of is not None else as_of - dt.timedelta(days=7)
+    from_date = as_date(from_date) if from_date is not None else prev_as_of - dt.timedelta(days=2)
+    if not spark.catalog.tableExists("metrics.product_timeseries_metrics"):
+        product_timeseries_metrics(spark, folder, prev_as_of, start)
+    return refresh_daily_table(spark, daily_metrics(spark, folder, as_of, start), from_date)
+
+
 def interval_calendar_join(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return listings.interval_calendar_join(_src(spark, folder, "product_listings_history"),
                                            DEFAULT_START, as_of)
