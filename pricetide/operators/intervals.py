@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_START = dt.date(2023, 7, 25)
@@ -115,3 +115,33 @@ def day_changes(bounded: DataFrame, weight: Column, measures: dict[str, Column],
         *keys, F.col("_b.day").alias("calendar_date"),
         *[(signed * F.col(name)).alias(name) for name in measures],
     )
+
+
+def active_per_day(bounded: DataFrame, entity: list[str], groups: list[str], end,
+                   out: str = "active") -> DataFrame:
+    """Number of distinct entities live per group and day, without expanding days.
+
+    ``bounded`` holds versions with ``lo``/``hi`` bounds. Per (group, entity),
+    signed changes at the bounds are summed per day and a running total marks
+    the days the entity is live (overlapping versions count once). Each
+    switch on or off becomes a +1/-1 change of its group, and a second running
+    total gives the count per day. Windows hold at most one row per change
+    day of one entity or group, so a hot entity or group stays small.
+    Returns (groups..., calendar_date, out) for days with a positive count.
+    """
+    last = as_date(end)
+    keyed = day_changes(bounded, F.lit(1), {"_d": F.lit(1).cast("long")}, [*groups, *entity])
+    per_day = keyed.groupBy(*groups, *entity, "calendar_date").agg(F.sum("_d").alias("_d"))
+    w = Window.partitionBy(*groups, *entity).orderBy("calendar_date")
+    live = per_day.withColumn("_n", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    switched = (live.withColumn("_on", (F.col("_n") > 0).cast("long"))
+                .withColumn("_was", F.coalesce(F.lag("_on").over(w), F.lit(0).cast("long")))
+                .where(F.col("_on") != F.col("_was"))
+                .groupBy(*groups, "calendar_date").agg(F.sum(F.col("_on") - F.col("_was")).alias("_s")))
+    g = Window.partitionBy(*groups).orderBy("calendar_date")
+    states = (switched.withColumn(out, F.sum("_s").over(g.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_next", F.lead("calendar_date").over(g))
+              .where((F.col(out) > 0) & (F.col("calendar_date") <= F.lit(last))))
+    stop = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last)), F.lit(last))
+    return states.select(*groups, F.explode(F.sequence(F.col("calendar_date"), stop)).alias("calendar_date"),
+                         F.col(out).cast("long").alias(out))

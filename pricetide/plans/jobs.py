@@ -62,6 +62,16 @@ def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(view)
 
 
+def boundary_load(spark: SparkSession, shapefile_folder: str, srid: int = 3347) -> DataFrame:
+    """Load boundary shapefile pairs into raw.census_division_boundaries,
+    tagged with their projection; returns the stored table."""
+    from pricetide.sources.boundaries import read_boundaries
+    table = sinks.write_table(read_boundaries(spark, shapefile_folder, srid), "raw",
+                              "census_division_boundaries")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dim_census_division(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from pricetide.operators.intervals import (
     as_date,
     calendar,
     calendar_end,
+    active_per_day,
     expand_to_days,
     live_on,
+    with_live_bounds,
 )
 from pricetide.plans.sql_common import DIM_STORE_CTES, END, LIVE_DAYS_CTE, START, ratio_sql
 from pricetide.session import broadcast_if_small
@@ -150,6 +154,26 @@ def product_price_spread(history: DataFrame, start=DEFAULT_START, as_of=DEFAULT_
         F.count(F.lit(1)).alias("stores"))
 
 
+# Packing of (price, store id) into one decimal whose order is theirs, so the
+# minimum stays a hash aggregate (a minimum over a struct falls back to sorting).
+_PACK = Decimal(10 ** 20)
+_ID_OFFSET = Decimal(2 ** 63)
+
+
+def _pack(price: Column, store_id: Column) -> Column:
+    cents = (price * F.lit(10 ** 6)).cast("decimal(19,0)")
+    sid = store_id.cast("decimal(20,0)") + F.lit(_ID_OFFSET).cast("decimal(20,0)")
+    return (cents * F.lit(_PACK).cast("decimal(21,0)") + sid).cast("decimal(38,0)")
+
+
+def _unpack(key: Column) -> tuple[Column, Column]:
+    sid = F.pmod(key, F.lit(_PACK).cast("decimal(21,0)"))
+    cents = ((key - sid) / F.lit(_PACK).cast("decimal(21,0)")).cast("decimal(19,0)")
+    price = (cents * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    store = (sid - F.lit(_ID_OFFSET).cast("decimal(20,0)")).cast("long")
+    return price, store
+
+
 def cheapest_listing_per_division(history: DataFrame, dim_store: DataFrame,
                                   start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lowest price per day, division, product, currency and unit, with the
@@ -158,13 +182,15 @@ def cheapest_listing_per_division(history: DataFrame, dim_store: DataFrame,
                                .select("id", "census_division_id").distinct())
     priced = history.where(F.col("price").isNotNull())
     located = priced.join(pairs, priced["store_id"] == pairs["id"]).drop("id")
-    days = expand_to_days(located.select("store_id", "census_division_id", "product_id", "currency",
-                                         "unit", "price", "effective_from", "effective_to"),
+    days = expand_to_days(located.select("census_division_id", "product_id", "currency", "unit",
+                                         _pack(F.col("price"), F.col("store_id")).alias("_key"),
+                                         "effective_from", "effective_to"),
                           start, calendar_end(as_of))
     best = days.groupBy("calendar_date", "census_division_id", "product_id", "currency", "unit") \
-        .agg(F.min(F.struct("price", "store_id")).alias("_best"))
+        .agg(F.min("_key").alias("_key"))
+    price, store = _unpack(F.col("_key"))
     return best.select("calendar_date", "census_division_id", "product_id", "currency", "unit",
-                       F.col("_best.price").alias("min_price"), F.col("_best.store_id").alias("store_id"))
+                       price.alias("min_price"), store.alias("store_id"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
@@ -203,16 +229,19 @@ def top_products_by_province(history: DataFrame, dim_store: DataFrame, as_of=DEF
 
 def daily_active_stores(history: DataFrame, dim_store: DataFrame, start=DEFAULT_START,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Distinct stores and listings live per day and province code."""
+    """Distinct stores and listings live per day and province code.
+
+    Counted with running totals of switch-on/switch-off changes per store and
+    per listing, so listing-days are never materialized.
+    """
+    end = calendar_end(as_of)
     regions = broadcast_if_small(dim_store.select("id", "region_code").distinct())
-    located = history.join(regions, history["store_id"] == regions["id"]).drop("id")
-    days = expand_to_days(located.select("listing_id", "store_id", "region_code",
-                                         "effective_from", "effective_to"),
-                          start, calendar_end(as_of))
+    bounded = with_live_bounds(history.select("listing_id", "store_id", "effective_from", "effective_to"),
+                               start, end)
+    located = bounded.join(regions, bounded["store_id"] == regions["id"]).drop("id")
+    stores = active_per_day(located, ["store_id"], ["region_code"], end, "stores")
+    listings = active_per_day(located, ["listing_id"], ["region_code"], end, "listings")
     keys = ["calendar_date", "region_code"]
-    stores = days.select(*keys, "store_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("stores"))
-    listings = days.select(*keys, "listing_id").distinct().groupBy(*keys) \
-        .agg(F.count(F.lit(1)).alias("listings"))
     return stores.join(listings, [stores[k].eqNullSafe(listings[k]) for k in keys]).select(
         stores["calendar_date"], stores["region_code"], "stores", "listings")
 
