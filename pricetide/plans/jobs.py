@@ -161,16 +161,11 @@ def daily_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 def _by_month(metrics: DataFrame) -> DataFrame:
     """Stored layout of the daily table: partitioned by calendar month.
 
-    One shuffle groups rows by month and a hash slice of (day, product), so
-    each month is written by ``shuffle partitions / 16`` tasks (one file
-    each) and a hot product is spread over its days.
+    No extra shuffle: rows arrive hash-partitioned by metric group, so every
+    task holds a similar share of every month and writes one file per month
+    (files per month = tasks, each about month size / tasks).
     """
-    spark = metrics.sparkSession
-    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
-    month = F.trunc("calendar_date", "month")
-    return (metrics.withColumn("calendar_month", month)
-            .repartition(F.col("calendar_month"),
-                         F.pmod(F.xxhash64("calendar_date", "product_id"), F.lit(slices))))
+    return metrics.withColumn("calendar_month", F.trunc("calendar_date", "month"))
 
 
 def product_timeseries_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,

@@ -337,7 +337,7 @@ SELECT c.calendar_date,
 FROM cal c"""
 
 LISTING_AVAILABILITY_SPANS_SQL = f"""
-WITH v AS (SELECT DISTINCT listing_id, effective_from, effective_to,
+WITH v AS (SELECT listing_id, effective_from, effective_to,
                   coalesce(effective_to, TIMESTAMP '9999-12-31') AS e
            FROM (SELECT DISTINCT * FROM {_HISTORY})
            WHERE effective_from IS NOT NULL

@@ -32,7 +32,8 @@ _DECODED = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("record", T.IntegerType()),
     T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("rings", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    T.StructField("coords", T.ArrayType(T.DoubleType())),
+    T.StructField("ring_sizes", T.ArrayType(T.IntegerType())),
 ])
 
 
@@ -93,13 +94,14 @@ def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataF
             if len(shapes) != len(attrs):
                 raise ValueError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute records")
             for i, (rings, row) in enumerate(zip(shapes, attrs)):
-                out.append((stem, i, row, rings))
-        yield pd.DataFrame(out, columns=["source", "record", "attributes", "rings"])
+                flat = [v for ring in rings for v in ring]
+                out.append((stem, i, row, flat, [len(ring) // 2 for ring in rings]))
+        yield pd.DataFrame(out, columns=["source", "record", "attributes", "coords", "ring_sizes"])
 
 
 def read_boundary_files(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
-    """One row per polygon record: source stem, record number, attribute map
-    and rings (each a flat coordinate list)."""
+    """One row per polygon record: source stem, record number, attribute map,
+    all coordinates as one flat x, y list and the number of points per ring."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(path).where(F.lower(F.col("path")).rlike(r"\.(shp|dbf)$")))
     ext = F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1))
@@ -115,10 +117,16 @@ def read_boundaries(spark: SparkSession, path: str, srid: int = 3347,
     """The boundary table: the attribute columns named in ``fields``, closed
     rings of (x, y) structs as ``geom`` and the ``srid`` tag."""
     decoded = read_boundary_files(spark, path, encoding)
-    nonempty = F.filter("rings", lambda r: F.size(r) >= 2)
-    rings = F.transform(nonempty, lambda r: F.transform(
-        F.sequence(F.lit(0), (F.size(r) / 2).cast("int") - 1),
-        lambda i: F.struct(r[2 * i].alias("x"), r[2 * i + 1].alias("y"))))
+    sizes = F.col("ring_sizes")
+
+    def ring(k):
+        first = F.aggregate(F.slice(sizes, 1, k), F.lit(0), lambda acc, n: acc + n)
+        return F.transform(F.sequence(F.lit(0), sizes[k] - 1),
+                           lambda i: F.struct(F.col("coords")[2 * (first + i)].alias("x"),
+                                              F.col("coords")[2 * (first + i) + 1].alias("y")))
+    rings = F.transform(F.filter(F.sequence(F.lit(0), F.size(sizes) - 1), lambda k: sizes[k] > 0), ring)
+    rings = F.when(F.size(sizes) > 0, rings).otherwise(F.array().cast(
+        "array<array<struct<x:double,y:double>>>"))
     columns = [F.col("attributes")[src].alias(dst) for src, dst in fields.items()]
     table = decoded.select(*columns, rings.alias("geom"), F.lit(srid).alias("srid"))
     if "landarea" in fields.values():
