@@ -33,12 +33,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder so that lost executors
-    recompute from there instead of from the sources."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as Parquet below the shared checkpoint folder and
+    read it back, so lost executors recompute from there instead of from the
+    sources. Unlike an RDD checkpoint, the written table carries size
+    statistics (the planner sees a small dimension as small) and later reads
+    prune its columns."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.graph import connected_components
 from pricetide.operators.intervals import expand_to_days
-from pricetide.plans import approx, dimensions, forecast, jobs, listings, stores
+from pricetide.plans import dimensions, forecast, jobs, stores
 from pricetide.sources.io import SchemaMismatch, conform_source, read_named
 from pricetide.sources.schemas import LISTING_HISTORY, STORES
 from pricetide.streaming import jobs as streams
