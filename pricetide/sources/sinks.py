@@ -6,6 +6,8 @@ cleaned data, ``metrics`` for consumer-ready metrics and ``marts`` for facts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "staging", "metrics", "marts")
@@ -22,19 +24,31 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
 
+def _layer_location(spark: SparkSession, layer: str) -> str:
+    return spark.catalog.getDatabase(layer).locationUri.rstrip("/")
+
+
 def write_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
     """Replace table ``layer.name`` in full with ``df``; returns the table name.
 
-    Callers materialize (checkpoint) a result first when computing it can
-    fail, so that a failed run leaves the previous table in place.
+    The content is written to a fresh version folder below the layer's
+    location; only when the write has succeeded is the table re-pointed to
+    it. A failed run therefore leaves the previous table as it was, readers
+    never see a half-written table, and no earlier files are removed.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
-    full = f"`{layer}`.`{name}`"
-    writer = df.write.mode("overwrite").format("parquet")
+    location = f"{_layer_location(spark, layer)}/{name}/v-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
+    writer.save(location)
+    full = f"`{layer}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {full}")
+    spark.catalog.refreshTable(f"{layer}.{name}")
     return f"{layer}.{name}"
 
 
