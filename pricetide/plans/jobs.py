@@ -408,6 +408,13 @@ def division_adjacency_components(spark: SparkSession, folder: str, as_of=DEFAUL
         "id", F.col("component").alias("component_id"), "component_size")
 
 
+def listing_price_index(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly chained price index of listed prices per province code."""
+    from pricetide.plans.indices import listing_price_index as build
+    dim, _ = _dims(spark, folder)
+    return build(_history(spark, folder), dim, DEFAULT_START, as_of)
+
+
 # ---------------------------------------------------------------- audits
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
