@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from pricetide.session import cut_lineage
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; ``component`` is the smallest id in
-    its component. ``vertices`` has column ``id``; ``edges`` has ``src``, ``dst``."""
+    its component. ``vertices`` has column ``id``; ``edges`` has ``src``, ``dst``.
+    Rounds go on until no label changes: labels only fall, so they end."""
     both = (edges.select("src", "dst")
             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst"))
             .distinct())
     both = cut_lineage(both)
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
                    .select(F.col("dst").alias("id"), "label"))
         best = labels.union(offered).groupBy("id").agg(F.min("label").alias("label"))
@@ -39,4 +40,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
