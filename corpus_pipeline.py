@@ -1,21 +1,37 @@
 """Prepares a document corpus for training a language model.
 
 Each stage takes the documents that the one before it kept, and its result is
-written as a table that the next one reads.
+written as a table that the next one reads. All stages but the last return the
+columns of the documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.llm import packing, secrets
+from pricetide.llm import near_copies, packing, quality, secret_scan, toxicity
 from pricetide.llm.texts import read_table, tokenizer_file
 from pricetide.session import cut_lineage
 
 
+def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents of poor quality."""
+    return quality.keep_good(docs, read_table(spark, folder, "labels"))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops toxic documents."""
+    return toxicity.drop_toxic(docs, read_table(spark, folder, "labels"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps one document of each group of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces every secret in the texts."""
-    return secrets.redact_secrets(docs)
+    return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,8 +40,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("redact secrets", redact_secrets),
-    ("pack sequences", pack_sequences),
+    ("quality classifier", keep_good_quality),
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("secrets", redact_secrets),
+    ("packing", pack_sequences),
 ]
 
 

@@ -219,7 +219,7 @@ def listed(kinds: list[str]) -> Column:
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mark``; texts without
-    findings stay as they are, null ones included."""
+    findings stay as they are, null ones included. A column ``n_chars`` follows."""
     kinds = [*KINDS, "random"]
     spans = find_secrets(docs).withColumn("spans", F.array_sort(F.concat(*kinds))).where(F.size("spans") > 0)
     spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
@@ -233,10 +233,13 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         .otherwise(F.struct(F.greatest(state["at"], m["end"]).alias("at"), state["parts"].alias("parts"))),
         lambda state: F.concat(F.array_join(state["parts"], ""),
                                F.substring(text, state["at"] + 1, F.length(text))))
-    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id"))
-                      & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(kept))
-            .select(*docs.columns))
+    clean = (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id"))
+                       & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
+             .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(kept)))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
+                                 .otherwise(F.length("text").cast("long")))
+    return clean.select(*docs.columns)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
