@@ -123,7 +123,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                         .select("label", "text").repartition(F.xxhash64("text")))
+                         .repartition("doc_id").select("label", "text"))
     toxic, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     harmless_with = F.col("documents") - F.col("toxic")
     odds = (F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((harmless_with + 0.5) / (rows - toxic + 1.0)))
