@@ -86,7 +86,8 @@ def live_on(history: DataFrame, day, start=DEFAULT_START,
     d = as_date(day)
     if d < as_date(start):
         return history.limit(0)
-    midnight = F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
+    # Written as text: a Python datetime would be shifted to the session's time zone.
+    midnight = F.lit(f"{d} 00:00:00").cast("timestamp_ntz")
     return history.where(
         (F.col(from_col) < midnight)
         & (F.col(to_col).isNull() | (F.col(to_col) >= midnight))

@@ -13,7 +13,7 @@ from pricetide.operators.intervals import (
     DEFAULT_AS_OF,
     DEFAULT_START,
     calendar_end,
-    expand_to_days,
+    day_changes,
     live_days,
     live_on,
     with_live_bounds,
@@ -75,17 +75,33 @@ def approx_price_quantiles(history: DataFrame, as_of=DEFAULT_AS_OF, start=DEFAUL
 def approx_national_mean_price(history: DataFrame, dim_store: DataFrame, as_of=DEFAULT_AS_OF,
                                start=DEFAULT_START, fraction: float = 0.01,
                                seed: int = 17) -> DataFrame:
-    """Daily national mean price per product, currency and unit from a uniform
-    Bernoulli sample of ``fraction`` of the listing-days.
+    """Daily national mean price per product, currency and unit from a sample of
+    the listing versions.
 
-    Sampling happens right after the expansion inside one pipelined stage, so
-    only the sample is joined, shuffled and aggregated.
+    A version is drawn with the chance that a sample of ``fraction`` of all
+    listing-days would hold one of its days, counts on every day it is live, and
+    weighs the inverse of that chance. Signed changes at its first and last day
+    are summed up over the days, so no listing-days are made.
     """
+    keys = ["product_id", "currency", "unit"]
+    end = calendar_end(as_of)
     weights = broadcast_if_small(store_weights(dim_store).groupBy("id").agg(F.sum("weight").alias("w")))
-    days = expand_to_days(history.select("store_id", "product_id", "currency", "unit", "price",
-                                         "effective_from", "effective_to"),
-                          start, calendar_end(as_of))
-    sample = days.where(F.rand(seed) < F.lit(fraction)).where(F.col("price").isNotNull())
+    bounded = with_live_bounds(
+        history.where(F.col("price").isNotNull())
+        .select("store_id", *keys, "price", "effective_from", "effective_to"), start, end)
+    chance = 1 - F.pow(F.lit(1 - fraction), live_days())
+    sample = bounded.withColumn("_chance", chance).where(F.rand(seed) < F.col("_chance"))
     located = sample.join(weights, sample["store_id"] == weights["id"])
-    return located.groupBy("calendar_date", "product_id", "currency", "unit").agg(
-        (F.sum(F.col("price").cast("double") * F.col("w")) / F.sum("w")).alias("est_avg_price"))
+    changes = (day_changes(located, F.lit(1),
+                           {"_drawn": F.lit(1), "_rows": F.col("w") / F.col("_chance"),
+                            "_sum": F.col("price").cast("double") * F.col("w") / F.col("_chance")}, keys)
+               .groupBy(*keys, "calendar_date")
+               .agg(*[F.sum(name).alias(name) for name in ("_drawn", "_rows", "_sum")]))
+    by_day = Window.partitionBy(*keys).orderBy("calendar_date")
+    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.least(F.coalesce(F.date_sub(F.lead("calendar_date").over(by_day), 1), F.lit(end)), F.lit(end))
+    states = changes.select(
+        *keys, "calendar_date", until.alias("_until"), F.sum("_drawn").over(running).alias("_drawn"),
+        F.try_divide(F.sum("_sum").over(running), F.sum("_rows").over(running)).alias("est_avg_price"))
+    return (states.where((F.col("_drawn") > 0) & (F.col("calendar_date") <= F.col("_until")))
+            .select(F.explode(F.sequence("calendar_date", "_until")).alias("calendar_date"), *keys, "est_avg_price"))

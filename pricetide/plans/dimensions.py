@@ -58,7 +58,10 @@ def store_divisions(stores: DataFrame, boundaries: DataFrame,
                              .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()))
     pairs = covers_pairs(points, boundaries, ["longitude", "latitude"],
                          cell_size=cell_size, band_height=band_height)
-    return stores.join(pairs, ["longitude", "latitude"], "left").withColumnRenamed(
+    # Stores without a point stay out of the join: they would all share one key.
+    has_point = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    located = stores.where(has_point).join(pairs, ["longitude", "latitude"], "left")
+    return located.unionByName(stores.where(~has_point), allowMissingColumns=True).withColumnRenamed(
         "area_id", "census_division_id")
 
 

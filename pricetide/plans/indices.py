@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.intervals import DEFAULT_AS_OF, DEFAULT_START, calendar_end, with_live_bounds
 from pricetide.plans.daily import store_weights
-from pricetide.plans.sql_common import DIM_STORE_CTES, END, START
 from pricetide.session import broadcast_if_small
 
 ITEM = ["product_id", "currency", "unit"]
@@ -76,29 +75,3 @@ def listing_price_index(history: DataFrame, dim_store: DataFrame, start=DEFAULT_
         (F.exp("_log_change") - 1).alias("monthly_change"),
         (F.lit(100.0) * F.exp(F.sum(F.coalesce("_log_change", F.lit(0.0)))
                               .over(w.rowsBetween(Window.unboundedPreceding, 0)))).alias("index"))
-
-
-# Reference SQL (DuckDB): listing-days expanded by a range join, the same
-# means, relatives and chained geometric index.
-LISTING_PRICE_INDEX_SQL = f"""
-WITH {DIM_STORE_CTES},
-calendar AS (SELECT CAST(d AS DATE) AS day
-             FROM generate_series(TIMESTAMP '{START}', TIMESTAMP '{END}', INTERVAL 1 DAY) t(d)),
-live AS (SELECT c.day, h.* FROM calendar c JOIN product_listings_history h
-           ON c.day > h.effective_from AND c.day <= coalesce(h.effective_to, TIMESTAMP '9999-01-01')
-         WHERE h.price IS NOT NULL),
-means AS (SELECT ds.region_code, date_trunc('month', l.day) AS month, l.product_id, l.currency, l.unit,
-                 sum(CAST(l.price AS DOUBLE)) / count(*) AS mean_price
-          FROM live l JOIN dim_store ds ON l.store_id = ds.id GROUP BY ALL),
-pos AS (SELECT * FROM means WHERE mean_price > 0),
-rel AS (SELECT a.region_code, a.month, ln(a.mean_price / b.mean_price) AS r
-        FROM pos a JOIN pos b ON a.region_code IS NOT DISTINCT FROM b.region_code
-         AND b.month = a.month - INTERVAL 1 MONTH AND a.product_id = b.product_id
-         AND a.currency IS NOT DISTINCT FROM b.currency AND a.unit IS NOT DISTINCT FROM b.unit),
-ch AS (SELECT region_code, month, count(*) AS items, avg(r) AS lc FROM rel GROUP BY ALL),
-m AS (SELECT DISTINCT region_code, month FROM pos)
-SELECT m.region_code, CAST(m.month AS DATE) AS calendar_month, coalesce(ch.items, 0) AS items,
-       exp(ch.lc) - 1 AS monthly_change,
-       100 * exp(sum(coalesce(ch.lc, 0)) OVER (PARTITION BY m.region_code ORDER BY m.month
-                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS index
-FROM m LEFT JOIN ch ON m.region_code IS NOT DISTINCT FROM ch.region_code AND m.month = ch.month"""

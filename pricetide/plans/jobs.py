@@ -79,22 +79,17 @@ def dim_census_division(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Store dimension, published as session view ``dim_store``."""
-    dim, _ = _dims(spark, folder)
-    sinks.publish_view(spark, "staging", "dim_store", df=dim)
-    return dim
+    """Store dimension, published as view staging.dim_store over its stored rows."""
+    dim = dimensions.store_dimension(_src(spark, folder, "stores"), _src(spark, folder, "census_divisions"))
+    table = sinks.write_table(dim, "staging", "dim_store_rows")
+    return spark.table(sinks.publish_view(spark, "staging", "dim_store", sql=f"SELECT * FROM {table}"))
 
 
 # ---------------------------------------------------------------- monthly series
 
 def _replace_checked(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Compute ``df`` in full first (any failure leaves the old table), then
-    replace the table and return it."""
-    spark = df.sparkSession
-    done = cut_lineage(df)
-    table = sinks.write_table(done, layer, name)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    """Replace the table (any failure leaves the old one) and return it."""
+    return df.sparkSession.table(sinks.write_table(df, layer, name))
 
 
 def cpi_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,11 +169,15 @@ def product_timeseries_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_A
     (partitioned by calendar month); returns the stored table."""
     metrics = daily_metrics(spark, folder, as_of, start)
     table = sinks.write_table(_by_month(metrics), "metrics", "product_timeseries_metrics",
-                              ("calendar_month",))
-    spark.catalog.refreshTable(table)
+                              ("calendar_month",), _built(folder, as_of, start))
     return spark.table(table).select(*daily.METRIC_COLUMNS)
 
 
+def _built(folder: str, as_of, start) -> dict[str, str]:
+    """What a stored daily table was built from."""
+    return {"source": folder.rstrip("/"), "as_of": str(as_date(as_of)), "start": str(as_date(start))}
+
+
 def product_metrics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish metrics.product_metrics over the freshly stored daily table."""
     product_timeseries_metrics(spark, folder, as_of)
@@ -197,34 +196,28 @@ def fct_census_division(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     return spark.table(view)
 
 
-def refresh_daily_table(spark: SparkSession, metrics: DataFrame, from_date,
+def refresh_daily_table(spark: SparkSession, fresh: DataFrame, from_date,
                         table: str = "metrics.product_timeseries_metrics") -> DataFrame:
-    """Replace the days from ``from_date`` of a stored daily table with the
-    same days of ``metrics`` (the full daily result of the current data).
+    """Replace the days from ``from_date`` of a stored daily table by ``fresh``.
 
-    Only month partitions from ``from_date`` on are rewritten; the first of
-    them keeps its stored days before ``from_date``. Months that no longer
-    have rows are dropped. The update is materialized before the write, so a
-    stopped run leaves the table as it was, and a re-run gives the same table.
+    Only month partitions from ``from_date`` on are rewritten; the first of them
+    keeps its stored days before ``from_date``. Months that no longer have rows are
+    dropped last. A stopped run can be repeated and gives the same table.
     """
     from_date = as_date(from_date)
     first_month = from_date.replace(day=1)
     layer, name = table.split(".")
-    if not spark.catalog.tableExists(table):
-        sinks.write_table(_by_month(metrics), layer, name, ("calendar_month",))
-        spark.catalog.refreshTable(table)
-        return spark.table(table).select(*daily.METRIC_COLUMNS)
     stored = spark.table(table)
     kept = stored.where((F.col("calendar_month") == F.lit(first_month))
                         & (F.col("calendar_date") < F.lit(from_date))).select(*daily.METRIC_COLUMNS)
-    fresh = metrics.where(F.col("calendar_date") >= F.lit(from_date))
+    fresh = fresh.where(F.col("calendar_date") >= F.lit(from_date))
     update = cut_lineage(_by_month(kept.unionByName(fresh)))
-    stored_months = {r[0] for r in stored.where(F.col("calendar_month") >= F.lit(first_month))
-                     .select("calendar_month").distinct().collect()}
-    new_months = {r[0] for r in update.select("calendar_month").distinct().collect()}
-    sinks.replace_partitions(update, layer, name, ("calendar_month",))
-    for month in sorted(stored_months - new_months):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (calendar_month = DATE'{month}')")
+    later = F.col("calendar_month") >= F.lit(first_month)
+    months = lambda df: {row[0] for row in df.where(later).select("calendar_month").distinct().collect()}
+    gone = months(stored) - months(update)
+    sinks.replace_partitions(update, layer, name, "calendar_month")
+    for month in sorted(gone):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (calendar_month = '{month}')")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*daily.METRIC_COLUMNS)
 
@@ -234,16 +227,21 @@ def product_timeseries_incremental(spark: SparkSession, folder: str, prev_as_of=
                                    start=DEFAULT_START) -> DataFrame:
     """Refresh only recent days of metrics.product_timeseries_metrics.
 
-    The stored table is the build for ``prev_as_of`` (built first when
-    absent); days from ``from_date`` (default two days before
-    ``prev_as_of``) are recomputed for ``as_of`` and merged in.
+    The stored table is the build of the same source for ``prev_as_of``; any
+    other is first replaced by that build. Days from ``from_date`` (default two
+    days before ``prev_as_of``), and only those, are computed for ``as_of`` and
+    merged in.
     """
     as_of = as_date(as_of)
     prev_as_of = as_date(prev_as_of) if prev_as_of is not None else as_of - dt.timedelta(days=7)
     from_date = as_date(from_date) if from_date is not None else prev_as_of - dt.timedelta(days=2)
-    if not spark.catalog.tableExists("metrics.product_timeseries_metrics"):
+    table = "metrics.product_timeseries_metrics"
+    if not sinks.built_from(spark, table, _built(folder, prev_as_of, start)):
         product_timeseries_metrics(spark, folder, prev_as_of, start)
-    return refresh_daily_table(spark, daily_metrics(spark, folder, as_of, start), from_date)
+    fresh = daily_metrics(spark, folder, as_of, max(from_date, as_date(start)))
+    refreshed = refresh_daily_table(spark, fresh, from_date, table)
+    sinks.note_built(spark, table, _built(folder, as_of, start))
+    return refreshed
 
 
 def interval_calendar_join(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -314,12 +312,12 @@ def listing_history_validation(spark: SparkSession, folder: str) -> DataFrame:
 def store_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest store versions into staging.store_current by id."""
     incoming = _src(spark, folder, "stores")
-    table = "staging.store_current"
-    if spark.catalog.tableExists(table):
+    table, built = "staging.store_current", {"source": folder.rstrip("/")}
+    if sinks.built_from(spark, table, built):
         merged = stores.merge_latest(spark.table(table), incoming)
     else:
         merged = stores.latest_versions(incoming)
-    return _replace_checked(merged, "staging", "store_current")
+    return spark.table(sinks.write_table(merged, "staging", "store_current", built=built))
 
 
 def region_name_to_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,8 +374,7 @@ def store_division_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def division_listing_density(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     dim, divisions = _dims(spark, folder)
-    current = daily.current_product_metrics(
-        daily.daily_product_metrics(_history(spark, folder), dim, divisions, DEFAULT_START, as_of))
+    current = daily.latest_product_metrics(_history(spark, folder), dim, divisions, DEFAULT_START, as_of)
     totals = daily.division_listings(current, divisions)
     return totals.join(divisions, "id").select(
         "id", "name", "product_listings", "land_area",
@@ -389,8 +386,7 @@ def division_adjacency_components(spark: SparkSession, folder: str, as_of=DEFAUL
     from pricetide.operators.graph import connected_components
     from pricetide.operators.spatial import ring_edges
     dim, divisions = _dims(spark, folder)
-    current = daily.current_product_metrics(
-        daily.daily_product_metrics(_history(spark, folder), dim, divisions, DEFAULT_START, as_of))
+    current = daily.latest_product_metrics(_history(spark, folder), dim, divisions, DEFAULT_START, as_of)
     active = cut_lineage(daily.division_listings(current, divisions).select("id"))
     edges = ring_edges(_src(spark, folder, "census_divisions")).join(
         active.withColumnRenamed("id", "area_id"), "area_id")

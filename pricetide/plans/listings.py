@@ -19,7 +19,7 @@ from pricetide.operators.intervals import (
     live_on,
     with_live_bounds,
 )
-from pricetide.plans.sql_common import DIM_STORE_CTES, END, LIVE_DAYS_CTE, START, ratio_sql
+from pricetide.plans.sql_common import END, START, ratio_sql
 from pricetide.session import broadcast_if_small
 
 HISTORY_COLUMNS = ["listing_id", "store_id", "product_id", "currency", "unit", "price",
@@ -306,10 +306,6 @@ _HISTORY = "product_listings_history"
 
 SOURCE_SCAN_SQL = f"SELECT {', '.join(HISTORY_COLUMNS)} FROM {_HISTORY}"
 
-INTERVAL_CALENDAR_JOIN_SQL = f"""
-WITH {LIVE_DAYS_CTE}
-SELECT calendar_date, listing_id, store_id, product_id, currency, unit, price FROM live"""
-
 PRICE_CHANGE_EVENTS_SQL = f"""
 WITH v AS (SELECT DISTINCT * FROM {_HISTORY} WHERE effective_from IS NOT NULL),
 o AS (SELECT *, row_number() OVER w AS n, lag(price) OVER w AS previous_price FROM v
@@ -372,37 +368,6 @@ FROM d JOIN m ON d.product_id IS NOT DISTINCT FROM m.product_id
              AND d.currency IS NOT DISTINCT FROM m.currency AND d.unit IS NOT DISTINCT FROM m.unit
 WHERE d.price > m.median_price * 10 OR d.price < m.median_price / 10"""
 
-PRODUCT_PRICE_SPREAD_SQL = f"""
-WITH {LIVE_DAYS_CTE}
-SELECT calendar_date, product_id, currency, unit, min(price) AS min_price, max(price) AS max_price,
-       count(DISTINCT store_id) AS stores
-FROM live GROUP BY ALL"""
-
-CHEAPEST_LISTING_PER_DIVISION_SQL = f"""
-WITH {DIM_STORE_CTES}, {LIVE_DAYS_CTE},
-p AS (SELECT DISTINCT id, census_division_id FROM dim_store WHERE census_division_id IS NOT NULL),
-x AS (SELECT l.calendar_date, p.census_division_id, l.product_id, l.currency, l.unit, l.price,
-             l.store_id
-      FROM live l JOIN p ON l.store_id = p.id WHERE l.price IS NOT NULL)
-SELECT calendar_date, census_division_id, product_id, currency, unit, min(price) AS min_price,
-       arg_min(store_id, (price, store_id)) AS store_id
-FROM x GROUP BY ALL"""
-
-TOP_PRODUCTS_BY_PROVINCE_SQL = f"""
-WITH {DIM_STORE_CTES}, {LIVE_DAYS_CTE},
-c AS (SELECT ds.region_code, l.product_id, count(*) AS listings
-      FROM live l JOIN dim_store ds ON l.store_id = ds.id
-      WHERE l.calendar_date = DATE '{END}' GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY region_code ORDER BY listings DESC, product_id) AS rank
-      FROM c)
-SELECT region_code, CAST(rank AS INTEGER) AS rank, product_id, listings FROM r WHERE rank <= 10"""
-
-DAILY_ACTIVE_STORES_SQL = f"""
-WITH {DIM_STORE_CTES}, {LIVE_DAYS_CTE}
-SELECT l.calendar_date, ds.region_code, count(DISTINCT l.store_id) AS stores,
-       count(DISTINCT l.listing_id) AS listings
-FROM live l JOIN dim_store ds ON l.store_id = ds.id GROUP BY ALL"""
-
 LISTING_HISTORY_VALIDATION_SQL = f"""
 WITH h AS (SELECT * FROM {_HISTORY}),
 ids AS (SELECT DISTINCT id FROM stores),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.regions import PROVINCE_CODES
-from pricetide.plans.sql_common import DIM_DIVISION_CTE, DIM_STORE_CTES
+from pricetide.plans.sql_common import DIM_STORE_CTES
 
 # Accepted division type.
 DIVISION_TYPES = ("CDR",)
@@ -52,16 +52,3 @@ CHECK_SPATIAL_ASSIGNMENT_SQL = f"""
 WITH {DIM_STORE_CTES}
 SELECT id, count(DISTINCT census_division_id) AS n FROM dim_store GROUP BY id
 HAVING count(DISTINCT census_division_id) <> 1"""
-
-
-def data_tests_sql(metrics_sql: str) -> str:
-    return f"""
-WITH {DIM_DIVISION_CTE}, m AS ({metrics_sql})
-SELECT 'division_type' AS test, type AS value, count(*) AS n FROM dim_census_division
-WHERE type IS NOT NULL AND type <> 'CDR' GROUP BY type
-UNION ALL
-SELECT 'division_region_code', region_code, count(*) FROM dim_census_division
-WHERE region_code IS NOT NULL AND region_code NOT IN ({_CODES}) GROUP BY region_code
-UNION ALL
-SELECT 'metrics_region_code', region_code, count(*) FROM m
-WHERE region_code IS NOT NULL AND region_code NOT IN ({_CODES}) GROUP BY region_code"""

@@ -106,16 +106,6 @@ DIM_DIVISION_CTE = (
     f"landarea AS land_area, {region_from_id_sql('pruid')} AS region_code FROM census_divisions)"
 )
 
-LIVE_DAYS_CTE = f"""
-calendar AS (SELECT CAST(d AS DATE) AS calendar_date
-             FROM generate_series(TIMESTAMP '{START}', TIMESTAMP '{END}', INTERVAL 1 DAY) t(d)),
-live AS (SELECT c.calendar_date, h.*
-         FROM calendar c JOIN product_listings_history h
-           ON c.calendar_date > h.effective_from
-          AND c.calendar_date <= coalesce(h.effective_to, TIMESTAMP '9999-01-01'))
-"""
-
-
 def ratio_sql(num: str, den: str, places: int) -> str:
     """num / den rounded half away from zero (inputs with up to six decimals),
     in exact integer arithmetic."""

@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a join side that is broadcast to every executor.
+# Most rows and bytes of a join side that is broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -57,4 +58,6 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its size; larger sides
     are left to a shuffle join (with adaptive skew handling)."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+    width = F.length(F.to_json(F.struct(*df.columns)))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= BROADCAST_BYTES else df

@@ -13,13 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 LAYERS = ("raw", "staging", "metrics", "marts")
 
 
-def layer_name(custom: str | None, default: str = "staging") -> str:
-    """The layer a dataset is published in: its trimmed custom name, else the default."""
-    if custom is None or not custom.strip():
-        return default
-    return custom.strip()
-
-
 def ensure_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
@@ -28,13 +21,14 @@ def _layer_location(spark: SparkSession, layer: str) -> str:
     return spark.catalog.getDatabase(layer).locationUri.rstrip("/")
 
 
-def write_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
+def write_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (),
+                built: dict[str, str] | None = None) -> str:
     """Replace table ``layer.name`` in full with ``df``; returns the table name.
 
-    The content is written to a fresh version folder below the layer's
-    location; only when the write has succeeded is the table re-pointed to
-    it. A failed run therefore leaves the previous table as it was, readers
-    never see a half-written table, and no earlier files are removed.
+    The content is written to a fresh version folder below the layer's location.
+    Only when that has succeeded and a table over it stands does that table take
+    the place of the old one, so a failed run leaves the previous table as it
+    was. ``built`` notes what the content was made from; see ``built_from``.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
@@ -43,30 +37,48 @@ def write_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str, .
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    full = f"`{layer}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+    full, fresh = f"`{layer}`.`{name}`", f"`{layer}`.`{name}_{uuid.uuid4().hex}`"
+    spark.sql(f"CREATE TABLE {fresh} USING parquet LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {full}")
+        spark.sql(f"MSCK REPAIR TABLE {fresh}")
+    if built:
+        note_built(spark, fresh, built)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {full}")
     spark.catalog.refreshTable(f"{layer}.{name}")
     return f"{layer}.{name}"
 
 
-def replace_partitions(df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...]) -> str:
-    """Overwrite only the partitions present in ``df`` of an existing
-    partitioned table (creating the table when absent)."""
+def note_built(spark: SparkSession, table: str, built: dict[str, str]) -> None:
+    """Note with ``table`` what its content was made from."""
+    noted = ", ".join("'built.{}' = '{}'".format(key, str(value).replace("'", "\\'"))
+                      for key, value in built.items())
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({noted})")
+
+
+def built_from(spark: SparkSession, table: str, built: dict[str, str]) -> bool:
+    """True when ``table`` exists and was made from exactly this."""
+    if not spark.catalog.tableExists(table):
+        return False
+    noted = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return all(noted.get(f"built.{key}") == str(value) for key, value in built.items())
+
+
+def replace_partitions(df: DataFrame, layer: str, name: str, partition: str) -> str:
+    """Replace the partitions present in ``df`` of a table partitioned by the one
+    column ``partition``. They are written to new folders first and the table's
+    partitions are then pointed there, so a stop at any time loses no rows."""
     spark = df.sparkSession
-    ensure_layer(spark, layer)
     full = f"`{layer}`.`{name}`"
-    if not spark.catalog.tableExists(f"{layer}.{name}"):
-        return write_table(df, layer, name, partition_by)
-    columns = spark.table(full).columns
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*columns).write.insertInto(full, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    location = f"{_layer_location(spark, layer)}/{name}/v-{uuid.uuid4().hex}"
+    df.select(*spark.table(full).columns).write.partitionBy(partition).parquet(location)
+    stored = {row[0] for row in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+    for row in spark.read.parquet(location).select(partition).distinct().collect():
+        part = f"PARTITION (`{partition}` = '{row[0]}')"
+        place = f"LOCATION '{location}/{partition}={row[0]}'"
+        spark.sql(f"ALTER TABLE {full} {part} SET {place}" if f"{partition}={row[0]}" in stored
+                  else f"ALTER TABLE {full} ADD IF NOT EXISTS {part} {place}")
+    spark.catalog.refreshTable(f"{layer}.{name}")
     return f"{layer}.{name}"
 
 
