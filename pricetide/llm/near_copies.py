@@ -203,14 +203,16 @@ def find_classes(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class: that with the smallest id."""
     found = cut_lineage(find_classes(docs))
-    kept = (found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-            .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")).where("_kept"))
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")))
-    if kept.where(F.col("_rows") > 1).isEmpty():
-        return chosen.select(*docs.columns)
-    once = chosen.where(F.col("_rows") > 1).dropDuplicates(["_id", "_hash"])
-    return chosen.where(F.col("_rows") == 1).union(once).select(*docs.columns)
+    kept = (found.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+            .where("kept"))
+    # As one column, the documents may have columns of any name.
+    chosen = docs.select(F.struct(*docs.columns).alias("doc")).join(
+        kept, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+        & (F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("text_hash")))
+    if not kept.where(F.col("rows") > 1).isEmpty():
+        once = chosen.where(F.col("rows") > 1).dropDuplicates(["doc_id", "text_hash"])
+        chosen = chosen.where(F.col("rows") == 1).union(once)
+    return chosen.select("doc.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -222,24 +222,26 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     findings stay as they are, null ones included. A column ``n_chars`` follows."""
     kinds = [*KINDS, "random"]
     spans = find_secrets(docs).withColumn("spans", F.array_sort(F.concat(*kinds))).where(F.size("spans") > 0)
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                         F.col("spans").alias("_spans")).dropDuplicates(["_id", "_hash"])
-    text = F.col("text")
+    spans = spans.select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"])
+    text = F.col("doc.text")
     kept = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda state, m: F.when(m["start"] >= state["at"], F.struct(
             m["end"].alias("at"), F.concat(state["parts"], F.array(
                 F.substring(text, state["at"] + 1, m["start"] - state["at"]), F.lit(mark))).alias("parts")))
         .otherwise(F.struct(F.greatest(state["at"], m["end"]).alias("at"), state["parts"].alias("parts"))),
         lambda state: F.concat(F.array_join(state["parts"], ""),
                                F.substring(text, state["at"] + 1, F.length(text))))
-    clean = (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-             .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(kept)))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
-                                 .otherwise(F.length("text").cast("long")))
-    return clean.select(*docs.columns)
+    # As one column, the documents may have columns of any name.
+    clean = (docs.select(F.struct(*docs.columns).alias("doc"))
+             .join(spans, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+                   & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash")), "left")
+             .select("doc", F.col("spans").isNull().alias("same"),
+                     F.when(F.col("spans").isNull(), text).otherwise(kept).alias("clean")))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[
+        F.when(F.col("same"), F.col("doc")[name]).otherwise(changed[name]).alias(name) if name in changed
+        else F.col("doc")[name].alias(name) for name in docs.columns])
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

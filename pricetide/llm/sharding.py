@@ -29,10 +29,10 @@ def _numbers(values: list[int]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<bigint>")
 
 
-def _splitters(rows: DataFrame, share: Column, every: int) -> list:
+def _splitters(rows: DataFrame, share: Column, every: int, seed: int) -> list:
     """Every ``every``-th key, in order, of a sample that takes a row with
-    probability ``share``."""
-    sample = rows.where(F.rand(SEED) < share).select("order").sort("order").collect()
+    probability ``share``. Each call needs a seed of its own."""
+    sample = rows.where(F.rand(seed) < share).select("order").sort("order").collect()
     return [row["order"] for row in sample[every - 1::every]]
 
 
@@ -53,7 +53,8 @@ def placed(rows: DataFrame, key: str, size: str, ranges: int) -> DataFrame:
         F.col(key).alias("key"), F.rand(SEED).alias("tie"))))
     total = rows.agg(F.sum(size)).first()[0] or 0
     full = max(1.0, total / ranges)
-    splitters = _splitters(rows, F.col(size) * SAMPLES / full, SAMPLES)
+    seed = SEED + 1
+    splitters = _splitters(rows, F.col(size) * SAMPLES / full, SAMPLES, seed)
     while True:
         ranged = rows.withColumn("span", _range_of(splitters))
         spans = {row["span"]: row for row in ranged.groupBy("span").agg(
@@ -63,10 +64,11 @@ def placed(rows: DataFrame, key: str, size: str, ranges: int) -> DataFrame:
                 if row["size"] > OVERFULL * full + row["largest"]]
         if not over:
             break
+        seed += 1
         more = _splitters(ranged.where(F.col("span").isin(over)),
-                          F.col(size) * SAMPLES / full, SAMPLES)
+                          F.col(size) * SAMPLES / full, SAMPLES, seed)
         splitters = sorted({*splitters, *more}, key=lambda row: (
-            row["key"] is not None, row["key"], row["tie"]))
+            row["key"] is not None, *([] if row["key"] is None else [row["key"]]), row["tie"]))
     order = range(len(splitters) + 1)
     sizes = [spans[i]["size"] if i in spans else 0 for i in order]
     counts = [spans[i]["rows"] if i in spans else 0 for i in order]
