@@ -13,9 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.intervals import DEFAULT_AS_OF, DEFAULT_START, as_date
-from pricetide.plans import approx, daily, dimensions, forecast, listings, monthly, quality, stores
+from pricetide.plans import (
+    approx,
+    competitors,
+    daily,
+    dimensions,
+    forecast,
+    history,
+    listings,
+    monthly,
+    parity,
+    quality,
+    revisions,
+    stores,
+)
 from pricetide.session import cut_lineage
 from pricetide.sources import sinks
+from pricetide.sources.boundaries import read_boundaries
 from pricetide.sources.io import read_named
 
 
@@ -62,11 +76,10 @@ def materialize_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(view)
 
 
-def boundary_load(spark: SparkSession, shapefile_folder: str, srid: int = 3347) -> DataFrame:
-    """Load boundary shapefile pairs into raw.census_division_boundaries,
+def boundary_load(spark: SparkSession, folder: str, srid: int = 3347) -> DataFrame:
+    """Load the shapefiles of boundary_files into raw.census_division_boundaries,
     tagged with their projection; returns the stored table."""
-    from pricetide.sources.boundaries import read_boundaries
-    table = sinks.write_table(read_boundaries(spark, shapefile_folder, srid), "raw",
+    table = sinks.write_table(read_boundaries(_src(spark, folder, "boundary_files"), srid), "raw",
                               "census_division_boundaries")
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -368,8 +381,47 @@ def store_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_division_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Divisions of the stores and directory entries that no division covers. Located
+    entries of the directory vote, for their addresses say where they are."""
     dim, _ = _dims(spark, folder)
-    return stores.impute_divisions(dim)
+    directory = _directory(spark, folder)
+    return stores.impute_divisions(dim.unionByName(directory), directory)
+
+
+def _directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The store directory as rows of the store dimension, all of version 1."""
+    rows = _src(spark, folder, "store_directory").withColumn("version", F.lit(1))
+    kept = _src(spark, folder, "stores").limit(0).unionByName(rows, allowMissingColumns=True)
+    return cut_lineage(dimensions.store_dimension(kept, _src(spark, folder, "census_divisions")))
+
+
+def listing_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace staging.listing_history: one price of each listing in force at a time."""
+    return _replace_checked(history.rebuilt_history(_history(spark, folder)), "staging", "listing_history")
+
+
+def promotion_episodes(spark: SparkSession, folder: str, max_days: int = 60) -> DataFrame:
+    return history.promotion_episodes(_history(spark, folder), max_days)
+
+
+def product_metrics_revisions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                              delay_days: int = 2) -> DataFrame:
+    dim, _ = _dims(spark, folder)
+    return revisions.product_metrics_revisions(_history(spark, folder), dim, DEFAULT_START, as_of, delay_days)
+
+
+def regional_price_parity(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    dim, _ = _dims(spark, folder)
+    return parity.regional_price_parity(_history(spark, folder), dim, DEFAULT_START, as_of)
+
+
+def food_prices_real(spark: SparkSession, folder: str, base_year: int = 2020) -> DataFrame:
+    return monthly.food_prices_real(_src(spark, folder, "food_price_observations"),
+                                    _src(spark, folder, "cpi_observations"), base_year)
+
+
+def nearest_competitor(spark: SparkSession, folder: str) -> DataFrame:
+    return competitors.nearest_competitor(_src(spark, folder, "stores"))
 
 
 def division_listing_density(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

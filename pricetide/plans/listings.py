@@ -15,6 +15,7 @@ from pricetide.operators.intervals import (
     calendar,
     calendar_end,
     active_per_day,
+    expand_dealt_days,
     expand_to_days,
     live_on,
     with_live_bounds,
@@ -146,12 +147,14 @@ def price_outlier_flags(history: DataFrame, factor: int = 10) -> DataFrame:
 
 def product_price_spread(history: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily lowest and highest price and number of stores per product, nationally."""
-    days = interval_calendar_join(history, start, as_of)
-    keys = ["calendar_date", "product_id", "currency", "unit"]
+    item = ["product_id", "currency", "unit"]
+    days = expand_dealt_days(history.select("store_id", *item, "price", "effective_from", "effective_to"),
+                             item, start, calendar_end(as_of))
+    keys = ["calendar_month", "calendar_date", *item]
     per_store = days.groupBy(*keys, "store_id").agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"))
     return per_store.groupBy(*keys).agg(
         F.min("_lo").alias("min_price"), F.max("_hi").alias("max_price"),
-        F.count(F.lit(1)).alias("stores"))
+        F.count(F.lit(1)).alias("stores")).drop("calendar_month")
 
 
 # Packing of (price, store id) into one decimal whose order is theirs, so the
@@ -182,12 +185,11 @@ def cheapest_listing_per_division(history: DataFrame, dim_store: DataFrame,
                                .select("id", "census_division_id").distinct())
     priced = history.where(F.col("price").isNotNull())
     located = priced.join(pairs, priced["store_id"] == pairs["id"]).drop("id")
-    days = expand_to_days(located.select("census_division_id", "product_id", "currency", "unit",
-                                         _pack(F.col("price"), F.col("store_id")).alias("_key"),
-                                         "effective_from", "effective_to"),
-                          start, calendar_end(as_of))
-    best = days.groupBy("calendar_date", "census_division_id", "product_id", "currency", "unit") \
-        .agg(F.min("_key").alias("_key"))
+    keys = ["census_division_id", "product_id", "currency", "unit"]
+    days = expand_dealt_days(located.select(*keys, _pack(F.col("price"), F.col("store_id")).alias("_key"),
+                                            "effective_from", "effective_to"),
+                             keys, start, calendar_end(as_of))
+    best = days.groupBy("calendar_month", "calendar_date", *keys).agg(F.min("_key").alias("_key"))
     price, store = _unpack(F.col("_key"))
     return best.select("calendar_date", "census_division_id", "product_id", "currency", "unit",
                        price.alias("min_price"), store.alias("store_id"))

@@ -1,9 +1,9 @@
 """Loading polygon boundary files (ESRI shapefile pairs) into a boundary table.
 
-A folder may hold any number of ``.shp``/``.dbf`` pairs. Files are scanned
-with Spark's ``binaryFile`` source, paired by their common stem, and each
-pair is decoded on an executor with ``mapInPandas``, so a national set of
-many files loads in parallel and no file passes through the driver. Rings are
+The files come as rows of a table, or from a folder by Spark's ``binaryFile``
+source. Their ``.shp`` and ``.dbf`` members are paired by stem, and each pair is
+decoded on an executor, a few records at a time, so many files load in parallel
+and no file passes through the driver. Rings are
 kept as closed rings of planar coordinates; the table is tagged with the
 coordinate reference system the files are in (EPSG:3347 by default).
 """
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,87 +38,82 @@ _DECODED = T.StructType([
     T.StructField("ring_sizes", T.ArrayType(T.IntegerType())),
 ])
 
+#: Records turned into rows at a time.
+SLICE = 500
 
-def parse_shp(content: bytes) -> list[list[list[float]]]:
-    """Rings of every record of a polygon main file, each ring a flat list
-    x0, y0, x1, y1, ...; a null shape gives no rings."""
+
+def parse_shp(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of every record of a polygon main file all coordinates (x0, y0, x1, y1, ...)
+    and the number of points of each ring; a null shape has neither."""
     (file_words,) = struct.unpack(">i", content[24:28])
-    end = min(len(content), file_words * 2)
-    pos, shapes = 100, []
+    end, pos = min(len(content), file_words * 2), 100
     while pos + 8 <= end:
-        _, words = struct.unpack(">ii", content[pos:pos + 8])
-        body = content[pos + 8:pos + 8 + words * 2]
-        pos += 8 + words * 2
-        (kind,) = struct.unpack("<i", body[:4])
-        if kind == 0:
-            shapes.append([])
-            continue
-        if kind not in (5, 15, 25):
+        _, words = struct.unpack_from(">ii", content, pos)
+        pos += 8
+        (kind,) = struct.unpack_from("<i", content, pos)
+        if kind not in (0, 5, 15, 25):
             raise ValueError(f"shape type {kind} is not a polygon")
-        n_parts, n_points = struct.unpack("<ii", body[36:44])
-        parts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts]))
-        coords = struct.unpack(f"<{2 * n_points}d", body[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points])
-        bounds = parts + [n_points]
-        shapes.append([list(coords[2 * a:2 * b]) for a, b in zip(bounds[:-1], bounds[1:])])
-    return shapes
+        n_parts, n_points = struct.unpack_from("<ii", content, pos + 36) if kind else (0, 0)
+        starts = np.frombuffer(content, "<i4", n_parts, pos + 44 if kind else 0)
+        coords = np.frombuffer(content, "<f8", 2 * n_points, pos + 44 + 4 * n_parts if kind else 0)
+        yield coords, np.diff(starts, append=n_points) if n_parts else starts
+        pos += words * 2
 
 
-def parse_dbf(content: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Attribute records of a dBASE table as text (blank fields give None)."""
+def parse_dbf(content: bytes, encoding: str = "utf-8") -> Iterator[dict[str, str | None] | None]:
+    """Attribute records of a dBASE table as text: None for a blank field, and for
+    a record marked as deleted."""
     n_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
     fields, pos = [], 32
     while content[pos] != 0x0D:
         name = content[pos:pos + 11].split(b"\x00")[0].decode("ascii")
         fields.append((name, content[pos + 16]))
         pos += 32
-    records = []
-    for i in range(n_records):
-        start = header_len + i * record_len
-        raw = content[start:start + record_len]
-        if raw[:1] == b"*":
+    for start in range(header_len, header_len + n_records * record_len, record_len):
+        if content[start:start + 1] == b"*":
+            yield None
             continue
-        row, offset = {}, 1
+        row, offset = {}, start + 1
         for name, width in fields:
-            text = raw[offset:offset + width].decode(encoding, errors="replace").strip()
-            row[name] = text or None
+            row[name] = content[offset:offset + width].decode(encoding).strip(" \x00") or None
             offset += width
-        records.append(row)
-    return records
+        yield row
 
 
 def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for stem, shp, dbf in zip(batch["stem"], batch["shp"], batch["dbf"]):
             if shp is None or dbf is None:
                 raise ValueError(f"{stem}: a .shp and a .dbf file are both required")
-            shapes, attrs = parse_shp(bytes(shp)), parse_dbf(bytes(dbf), encoding)
-            if len(shapes) != len(attrs):
-                raise ValueError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute records")
-            for i, (rings, row) in enumerate(zip(shapes, attrs)):
-                flat = [v for ring in rings for v in ring]
-                out.append((stem, i, row, flat, [len(ring) // 2 for ring in rings]))
-        yield pd.DataFrame(out, columns=["source", "record", "attributes", "coords", "ring_sizes"])
+            # A deleted record keeps its shape, so both files go on in step.
+            records = enumerate(zip(parse_shp(bytes(shp)), parse_dbf(bytes(dbf), encoding), strict=True))
+            rows = ((stem, i, row, *shape) for i, (shape, row) in records if row is not None)
+            for part in batched(rows, SLICE):
+                yield pd.DataFrame(part, columns=_DECODED.names)
+
 
+def files_below(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``content`` of all files below a folder."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select(F.col("path").alias("file_name"), "content"))
 
-def read_boundary_files(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+
+def read_boundary_files(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """One row per polygon record: source stem, record number, attribute map,
     all coordinates as one flat x, y list and the number of points per ring."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(path).where(F.lower(F.col("path")).rlike(r"\.(shp|dbf)$")))
-    ext = F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1))
-    pairs = files.select(F.regexp_replace("path", r"\.[A-Za-z]+$", "").alias("stem"), ext.alias("ext"),
-                         "content").groupBy("stem").agg(
-        F.max(F.when(F.col("ext") == "shp", F.col("content"))).alias("shp"),
-        F.max(F.when(F.col("ext") == "dbf", F.col("content"))).alias("dbf"))
-    return pairs.mapInPandas(lambda it: _decode(it, encoding), _DECODED)
+    def members(suffix: str) -> DataFrame:
+        return files.where(F.lower("file_name").endswith(f".{suffix}")).select(
+            F.regexp_replace("file_name", r"\.[A-Za-z]+$", "").alias("stem"), F.col("content").alias(suffix))
+
+    pairs = members("shp").join(members("dbf"), "stem", "full")
+    return pairs.mapInPandas(lambda batches: _decode(batches, encoding), _DECODED)
 
 
-def read_boundaries(spark: SparkSession, path: str, srid: int = 3347,
+def read_boundaries(files: DataFrame, srid: int = 3347,
                     fields: dict[str, str] = DIVISION_FIELDS, encoding: str = "utf-8") -> DataFrame:
     """The boundary table: the attribute columns named in ``fields``, closed
     rings of (x, y) structs as ``geom`` and the ``srid`` tag."""
-    decoded = read_boundary_files(spark, path, encoding)
+    decoded = read_boundary_files(files, encoding)
     sizes = F.col("ring_sizes")
 
     def ring(k):

@@ -45,10 +45,18 @@ FOOD_PRICE_OBSERVATIONS = _fields(
     ("REF_DATE", _S), ("GEO", _S), ("DGUID", _S), ("Products", _S), *_OBSERVATION_TAIL,
 )
 
+STORE_DIRECTORY = _fields(
+    ("id", T.LongType()), ("retailer_name", _S), ("store_address", _S), ("r_store_attributes", _S),
+)
+
+BOUNDARY_FILES = _fields(("file_id", T.LongType()), ("file_name", _S), ("content", T.BinaryType()))
+
 SOURCES = {
     "stores": STORES,
     "product_listings_history": LISTING_HISTORY,
     "census_divisions": CENSUS_DIVISIONS,
     "cpi_observations": CPI_OBSERVATIONS,
     "food_price_observations": FOOD_PRICE_OBSERVATIONS,
+    "store_directory": STORE_DIRECTORY,
+    "boundary_files": BOUNDARY_FILES,
 }
