@@ -5,12 +5,17 @@ accents, digits and signs in place of letters. An Aho-Corasick automaton then
 finds all terms in one pass. A phrase that is common in harmless documents is an
 exception: the term inside it does not count. The summed weights are set against
 the text's length and turned into a chance.
+
+A stem can turn up once in harmless words, too. What tells a toxic text is how much
+of it such words make up, so terms are learned from their share of each text.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -32,6 +37,8 @@ TERMS = 1_000
 STEMS = range(3, 11)
 #: Least documents with a phrase, and least weight of a term.
 LEAST_DOCUMENTS, LEAST_WEIGHT = 3, 2.0
+#: Words added to a text's length, so that one term in a few words is no large share.
+SPARE_WORDS = 100
 #: Letters that look like the Latin ones below them, Cyrillic then Greek.
 LOOKALIKES = str.maketrans("авеіјкмнорѕтухԁӏαεικνορτυχ",
                            "abeijkmhopstyxdlaeikvoptux")
@@ -65,11 +72,15 @@ def fold(text: str) -> list[str]:
     return WORD.findall(text.translate(FOLDED))
 
 
-def terms_of(words: list[str]) -> list[str]:
-    """Every stem of the words, and the whole words, which end in a space."""
-    words = set(words)
-    return list({word[:size] for word in words for size in STEMS if len(word) >= size}
-                | {f"{word} " for word in words})
+def terms_of(words: list[str]) -> Counter[str]:
+    """How often each stem occurs, and each whole word, which ends in a space."""
+    found: Counter[str] = Counter()
+    for word, times in Counter(words).items():
+        found[f"{word} "] += times
+        for size in STEMS:
+            if len(word) >= size:
+                found[word[:size]] += times
+    return found
 
 
 @dataclass
@@ -92,7 +103,7 @@ class Lexicon:
         return machine
 
     def weigh(self, text: str, machine: ahocorasick.Automaton) -> float:
-        """Weight of the terms outside excepted phrases, by length."""
+        """Weight of the terms outside excepted phrases, for each hundred words."""
         words = fold(text)
         if not words or not self.weights:
             return 0.0
@@ -103,17 +114,26 @@ class Lexicon:
                 terms.append((start, value))
             else:  # A phrase covers the terms at both of its words.
                 excepted |= {start, start + value}
-        return sum(weight for start, weight in terms if start not in excepted) / float(np.log2(2 + len(words)))
+        return 100 * sum(weight for start, weight in terms if start not in excepted) / (len(words) + SPARE_WORDS)
 
     def score(self, weight: np.ndarray) -> np.ndarray:
         return chance(self.base + self.slope * np.asarray(weight, float))
 
 
-def counted(texts: DataFrame, make_terms, schema: str = "terms array<string>") -> DataFrame:
-    """Documents and toxic documents with each term."""
-    return (map_texts(texts, lambda: lambda batch: [(make_terms(text),) for text in batch], schema)
-            .select("label", F.explode("terms").alias("term"))
-            .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("documents")))
+def counted(texts: DataFrame, count_terms: Callable[[list[str]], Counter[str]]) -> DataFrame:
+    """For each term the toxic and harmless documents that have it, and the sums of
+    its shares in their texts."""
+    def shares(batch: list[str]) -> Iterable[tuple]:
+        for words in map(fold, batch):
+            length = len(words) + SPARE_WORDS
+            yield ([{"term": term, "share": times / length} for term, times in count_terms(words).items()],)
+
+    toxic = F.col("label") == 1
+    return (map_texts(texts, lambda: lambda batch: list(shares(batch)), "terms array<struct<term: string, share: double>>")
+            .select("label", F.inline("terms")).groupBy("term").agg(
+                F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("harmless"),
+                F.sum(F.when(toxic, F.col("share")).otherwise(0.0)).alias("toxic_share"),
+                F.sum(F.when(toxic, 0.0).otherwise(F.col("share"))).alias("harmless_share")))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
@@ -125,11 +145,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                          .repartition("doc_id").select("label", "text"))
     toxic, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    harmless_with = F.col("documents") - F.col("toxic")
-    odds = (F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((harmless_with + 0.5) / (rows - toxic + 1.0)))
+    # Mean share in toxic texts against that in harmless ones, with half a harmless text more.
+    usual = F.col("toxic_share") / F.greatest("toxic", F.lit(1))
+    odds = (F.log(F.col("toxic_share") / max(toxic, 1))
+            - F.log((F.col("harmless_share") + usual / 2) / (rows - toxic + 1.0)))
     # Two standard errors less, or rare words would count that only chance put there.
-    weight = odds - 2 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (harmless_with + 0.5))
-    found = (counted(sample, lambda text: terms_of(fold(text)))
+    weight = odds - 2 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("harmless") + 0.5))
+    found = (counted(sample, terms_of).where(F.col("toxic") > 0)
              .select("term", "toxic", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
              .orderBy(F.desc(F.col("toxic") * F.col("weight")), F.col("term").endswith(" "),
                       F.desc(F.length("term")), "term")
@@ -137,14 +159,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     lexicon = Lexicon(distinct_terms(found))
     lengths = sorted({len(term) for term in lexicon.weights})
 
-    def phrases(text: str) -> list[str]:
-        words = fold(text)
+    def phrases(words: list[str]) -> Counter[str]:
         marked = [any(f"{word} "[:size] in lexicon.weights for size in lengths) for word in words]
-        return list({f"{words[i]} {words[i + 1]}" for i in range(len(words) - 1) if marked[i] or marked[i + 1]})
+        return Counter(f"{words[i]} {words[i + 1]}" for i in range(len(words) - 1) if marked[i] or marked[i + 1])
 
+    # Phrases found in a larger part of the harmless documents than of the toxic ones.
     lexicon.exceptions = [row["term"] for row in counted(sample, phrases)
-                          .where((harmless_with >= LEAST_DOCUMENTS) & (odds < 0))
-                          .orderBy(F.desc("documents"), "term").limit(TERMS).collect()]
+                          .where((F.col("harmless") >= LEAST_DOCUMENTS)
+                                 & (F.col("harmless") * toxic > F.col("toxic") * (rows - toxic)))
+                          .orderBy(F.desc("harmless"), "term").limit(TERMS).collect()]
     weighed = map_texts(sample, lambda: weigher(lexicon), "weight double").select("label", "weight").collect()
     calibrate(lexicon, np.array([row["weight"] for row in weighed], float),
               np.array([row["label"] for row in weighed], float))
