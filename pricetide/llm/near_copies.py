@@ -1,11 +1,13 @@
-"""Near copies of documents by Order MinHash and banded alignment.
+"""Near copies of documents by MinHash and alignment.
 
 A text is the sequence of its five-word runs, each labelled with how often it
 came before. Every sketch takes the few runs that are smallest under its own
-hash function and keeps them in text order, so equal sketches mean much the same
-runs in the same order. Texts with an equal sketch are candidates; an alignment
-within a band of positions decides, and two texts are linked when at least 0.8
-of their runs are aligned. Linked texts, directly or through others, form a class.
+hash function, so equal sketches mean much the same runs. Their order is left
+out: where a recurring passage lacks one copy, the labels of the later copies
+move past the text between them. Texts with an equal sketch are candidates; an
+alignment of their runs without labels decides, and two texts are linked when at
+least 0.8 of their runs are aligned. Linked texts, directly or through others,
+form a class.
 
 Exact copies are one text from the start. Candidates are first compared with one
 hub of their bucket, which joins even thousands of copies with one comparison
@@ -36,6 +38,8 @@ SKETCHES, RUNS = 16, 5
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 #: Texts on either side of a block.
 BLOCK_ROWS = 500
+#: Bits of the position masks that an alignment remembers, about, at most.
+MASK_BITS = 1 << 28
 
 
 def labelled_runs(text: str) -> np.ndarray:
@@ -56,39 +60,69 @@ def labelled_runs(text: str) -> np.ndarray:
 
 
 def sketches(runs: np.ndarray) -> list[int]:
-    """The Order MinHash sketches as signed 64-bit numbers. Texts of fewer runs
+    """The MinHash sketches as signed 64-bit numbers. Texts of fewer runs
     than a sketch takes have none: they are only alike when they are equal."""
     if len(runs) < RUNS:
         return []
     values = mix(runs[None, :] ^ SEEDS[:, None])
-    smallest = np.sort(np.argpartition(values, RUNS - 1, axis=1)[:, :RUNS], axis=1)
+    smallest = np.sort(runs[np.argpartition(values, RUNS - 1, axis=1)[:, :RUNS]], axis=1)
     found = SEEDS.copy()
     for place in range(RUNS):
-        found = mix(found ^ runs[smallest[:, place]])
+        found = mix(found ^ smallest[:, place])
     return found.view(np.int64).tolist()
 
 
-def similarity(left: np.ndarray, right: np.ndarray) -> float:
-    """Share of runs aligned in order among all runs of either text. Only pairs
-    of positions within the band that similar texts can need are aligned."""
+def longest_alignment(left: np.ndarray, right: np.ndarray) -> int:
+    """The most runs of ``left`` that can be matched with equal ones of ``right``
+    in order. One number holds a bit for each position of ``right``, so that a run
+    of ``left`` is matched with all positions at once."""
+    short = min(len(left), len(right))
+    start = int(np.append(left[:short] != right[:short], True).argmax())
+    short -= start
+    end = int(np.append((left[len(left) - short:] != right[len(right) - short:])[::-1], True).argmax())
+    left, right = left[start:len(left) - end], right[start:len(right) - end]
+    order = np.argsort(right, kind="stable")
+    placed = right[order]
+
+    @functools.lru_cache(maxsize=MASK_BITS // (len(right) + 1) + 1)
+    def mask(first: int, after: int) -> int:
+        if after - first == 1:
+            return 1 << int(order[first])
+        places = np.zeros(len(right), bool)
+        places[order[first:after]] = True
+        return int.from_bytes(np.packbits(places, bitorder="little").tobytes(), "little")
+
+    everything = unmatched = (1 << len(right)) - 1
+    for first, after in zip(np.searchsorted(placed, left).tolist(), np.searchsorted(placed, left, "right").tolist()):
+        if first < after:
+            met = unmatched & mask(first, after)
+            unmatched = (unmatched + met | unmatched - met) & everything
+    return start + end + len(right) - unmatched.bit_count()
+
+
+def alike(left_text: str, right_text: str, left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether enough of all runs of either text can be aligned in order. ``left``
+    and ``right`` are the labelled runs of the texts."""
     rows = len(left) + len(right)
-    if min(len(left), len(right)) < SIMILARITY * max(len(left), len(right)):
-        return 0.0
+    enough = lambda aligned: aligned >= SIMILARITY * (rows - aligned)
+    if not enough(min(len(left), len(right))):
+        return False
     shared, at, to = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    if len(shared) < SIMILARITY * (rows - len(shared)):
-        return 0.0
-    band = (1 / SIMILARITY - 1) * max(len(left), len(right)) + 1
-    near = np.abs(at - to) <= band
-    to = to[near][np.argsort(at[near])]
+    if not enough(len(shared)):
+        return False
+    to = to[np.argsort(at)]
     if (to[1:] > to[:-1]).all():
-        aligned = len(to)
-    else:  # The longest rising chain of positions.
-        ends: list[int] = []
-        for place in to.tolist():
-            found = bisect_left(ends, place)
-            ends[found:found + 1] = [place]
-        aligned = len(ends)
-    return aligned / (rows - aligned)
+        return True
+    ends: list[int] = []  # The longest rising chain of positions.
+    for place in to.tolist():
+        found = bisect_left(ends, place)
+        ends[found:found + 1] = [place]
+    if enough(len(ends)):
+        return True
+    plain = shingles(left_text), shingles(right_text)
+    if (plain[0] == left).all() and (plain[1] == right).all():
+        return False  # Without repeated runs no alignment is longer than the chain.
+    return enough(longest_alignment(*plain))
 
 
 def describe(texts: list[str]) -> list[tuple[bytes, list[int]]]:
@@ -107,21 +141,21 @@ def hub_links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
              .select("hub", "content").distinct())
 
     @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
         runs = functools.lru_cache(maxsize=8)(labelled_runs)
-        return pd.Series([similarity(runs(a), labelled_runs(b)) >= SIMILARITY for a, b in zip(left, right)],
-                         dtype=bool)
+        return pd.Series([alike(a, b, runs(a), labelled_runs(b)) for a, b in zip(left, right)], dtype=bool)
 
     hub_texts = texts.select(F.col("content").alias("hub"), F.col("text").alias("hub_text"))
     return (pairs.join(texts, "content").join(hub_texts, "hub")
-            .where(alike("hub_text", "text")).select(F.col("hub").alias("src"), F.col("content").alias("dst")))
+            .where(linked("hub_text", "text")).select(F.col("hub").alias("src"), F.col("content").alias("dst")))
 
 
 def block_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between texts of different classes in one block. A class that has
     been linked with another is not compared with it again."""
     rows = rows.sort_values("asks", ascending=False).drop_duplicates("content")
-    runs = [labelled_runs(text) for text in rows["text"]]
+    texts = rows["text"].tolist()
+    runs = [labelled_runs(text) for text in texts]
     sizes = np.array([len(run) for run in runs])
     everything, starts = np.concatenate(runs), np.concatenate([[0], np.cumsum(sizes)[:-1]])
     content, classes = rows["content"].tolist(), pd.factorize(rows["component"])[0]
@@ -130,7 +164,7 @@ def block_links(rows: pd.DataFrame) -> pd.DataFrame:
         shared = np.add.reduceat(np.isin(everything, runs[i]), starts)
         likely = (shared >= SIMILARITY * (sizes + sizes[i] - shared)) & (classes != classes[i])
         for j in np.flatnonzero(likely):
-            if classes[i] != classes[j] and similarity(runs[i], runs[j]) >= SIMILARITY:
+            if classes[i] != classes[j] and alike(texts[i], texts[j], runs[i], runs[j]):
                 links.append((content[i], content[j]))
                 classes[classes == classes[j]] = classes[i]
     return pd.DataFrame(links, columns=["src", "dst"])
