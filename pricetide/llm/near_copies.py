@@ -4,7 +4,8 @@ A text is the sequence of its five-word runs, each labelled with how often it
 came before. Every sketch takes the few runs that are smallest under its own
 hash function, so equal sketches mean much the same runs. Their order is left
 out: where a recurring passage lacks one copy, the labels of the later copies
-move past the text between them. Texts with an equal sketch are candidates; an
+move past the text between them. Short texts are described by all sets of runs that
+a similar text can share with them. Texts with an equal sketch or set are candidates; an
 alignment of their runs without labels decides, and two texts are linked when at
 least 0.8 of their runs are aligned. Linked texts, directly or through others,
 form a class.
@@ -19,7 +20,9 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from bisect import bisect_left
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -32,10 +35,20 @@ from pricetide.operators.graph import connected_components
 from pricetide.session import cut_lineage
 
 SIMILARITY = 0.8
-#: Sketches of a text, and runs in each: texts that are just similar enough share
-#: one with a chance of 0.998.
-SKETCHES, RUNS = 16, 5
-SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
+#: Runs in a sketch, and the share of just similar enough texts that may have none in common.
+RUNS, MISSED = 5, 0.002
+#: Texts of so many runs at most are found by the sets of runs that they share.
+FEW_RUNS = 14
+
+
+def sketch_count(runs: int) -> int:
+    """Sketches that texts need of which the longer one has so many runs. The
+    fewer runs there are, the less often the smallest ones are all shared."""
+    same = math.prod((SIMILARITY * runs - i) / (runs - i) for i in range(RUNS))
+    return math.ceil(math.log(MISSED) / math.log(1 - same))
+
+
+SEEDS = mix(np.arange(1, sketch_count(FEW_RUNS + 1) + 1, dtype=np.uint64))
 #: Texts on either side of a block.
 BLOCK_ROWS = 500
 #: Bits of the position masks that an alignment remembers, about, at most.
@@ -59,14 +72,30 @@ def labelled_runs(text: str) -> np.ndarray:
     return labelled
 
 
+def shared_sets(runs: np.ndarray) -> list[tuple[int, int, int]]:
+    """For a text of few runs, each set of runs that a similar text can have in
+    common with it: a number for the set, how many runs of the text are not in it,
+    and how many the two texts may have outside it together."""
+    if len(runs) > FEW_RUNS:
+        return []
+    values, found = runs.tolist(), []
+    for missing in range(len(values) - math.ceil(SIMILARITY * len(values)) + 1):
+        size = len(values) - missing
+        sums = [(sum(values) - sum(left_out)) % 2**64 for left_out in combinations(values, missing)]
+        found += [(number, missing, int(size / SIMILARITY) - size)
+                  for number in mix(np.array(sums, np.uint64)).view(np.int64).tolist()]
+    return found
+
+
 def sketches(runs: np.ndarray) -> list[int]:
-    """The MinHash sketches as signed 64-bit numbers. Texts of fewer runs
-    than a sketch takes have none: they are only alike when they are equal."""
-    if len(runs) < RUNS:
+    """The MinHash sketches as signed 64-bit numbers. Texts that are only similar
+    to texts of few runs have none."""
+    if len(runs) < SIMILARITY * (FEW_RUNS + 1):
         return []
-    values = mix(runs[None, :] ^ SEEDS[:, None])
+    seeds = SEEDS[:sketch_count(max(len(runs), FEW_RUNS + 1))]
+    values = mix(runs[None, :] ^ seeds[:, None])
     smallest = np.sort(runs[np.argpartition(values, RUNS - 1, axis=1)[:, :RUNS]], axis=1)
-    found = SEEDS.copy()
+    found = seeds.copy()
     for place in range(RUNS):
         found = mix(found ^ smallest[:, place])
     return found.view(np.int64).tolist()
@@ -125,18 +154,19 @@ def alike(left_text: str, right_text: str, left: np.ndarray, right: np.ndarray)
     return enough(longest_alignment(*plain))
 
 
-def describe(texts: list[str]) -> list[tuple[bytes, list[int]]]:
+def describe(texts: list[str]) -> list[tuple[bytes, list[int], list[tuple[int, int, int]]]]:
     made = []
     for text in texts:
         runs = labelled_runs(text)
         # Equal runs in equal order are equal words.
-        made.append((hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), sketches(runs)))
+        made.append((hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), sketches(runs), shared_sets(runs)))
     return made
 
 
 def hub_links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links of each text with the hub of each of its buckets."""
-    hubs = buckets.groupBy("bucket").agg(F.min("content").alias("hub"))
+    """Links of each text with the hub of each of its buckets: the text with the
+    fewest runs outside a shared set, which is similar to all others there."""
+    hubs = buckets.groupBy("bucket").agg(F.min(F.struct("missing", "content"))["content"].alias("hub"))
     pairs = (buckets.join(hubs, "bucket").where(F.col("hub") != F.col("content"))
              .select("hub", "content").distinct())
 
@@ -204,14 +234,18 @@ def find_classes(docs: DataFrame) -> DataFrame:
     hashed = F.xxhash64(F.coalesce("text", F.lit("")))
     described = cut_lineage(map_texts(
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashed.alias("text_hash"), "text"),
-        lambda: describe, "content binary, sketches array<long>"))
+        lambda: describe, "content binary, sketches array<long>,"
+        "sets array<struct<bucket: long, missing: int, spare: int>>"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "text_hash")
     distinct = cut_lineage(described.groupBy("content").agg(
-        F.min(place).alias("first"), F.first("sketches").alias("sketches")))
-    entries = distinct.select("content", F.posexplode("sketches").alias("sketch", "value"))
-    bucket = F.xxhash64("sketch", "value")
-    shared = entries.groupBy(bucket.alias("bucket")).count().where(F.col("count") > 1).select("bucket")
-    buckets = cut_lineage(entries.select("content", bucket.alias("bucket")).join(shared, "bucket"))
+        F.min(place).alias("first"), F.first("sketches").alias("sketches"), F.first("sets").alias("sets")))
+    entries = (distinct.select("content", F.explode("sketches").alias("bucket"), F.lit(0).alias("missing"),
+                               F.lit(0).alias("spare")).union(distinct.select("content", F.inline("sets"))))
+    shared = (entries.groupBy("bucket").agg(F.count("*").alias("count"), F.min("missing").alias("least"))
+              .where(F.col("count") > 1).select("bucket", "least"))
+    # Texts with too many runs outside a shared set are similar to none there.
+    buckets = cut_lineage(entries.join(shared, "bucket").where(F.col("missing") + F.col("least") <= F.col("spare"))
+                          .select("bucket", "content", "missing"))
     wanted = buckets.select("content").distinct().join(distinct, "content").select(
         "content", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     texts = cut_lineage(docs.select("doc_id", "text", hashed.alias("_text_hash"))
