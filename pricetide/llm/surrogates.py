@@ -3,8 +3,8 @@
 Emails, phone numbers, IP addresses and card numbers keep their form: a keyed
 permutation of all values of that form gives each its surrogate, so that two
 values never share one, none stays itself, and the same value has the same
-surrogate in every document. Names after a title get made-up names of the same
-gender, script and case. Those could coincide, so all distinct names are checked
+surrogate in every document. Names that follow a title anywhere in the corpus get
+made-up names of the same gender, script and case in all documents. Those could coincide, so all distinct names are checked
 against each other and tried again until every one has a surrogate of its own.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +22,32 @@ from pricetide.session import cut_lineage
 
 FORMS = re.compile(r"""
     (?P<email>(?<![\w.+%-])[\w.+%-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-  | (?P<phone>(?<![\w+])\+\d{1,3}[\x20.-]?(?:\(\d{2,4}\)|\d{2,4})(?:[\x20.-]?\d{2,4}){2,3}(?!\w))
+  | (?P<phone>(?<![\w+])\+\d{1,3}[\x20.-]?(?:\(\d{2,4}\)|\d{2,4})(?:[\x20.-]?\d{2,4}){2,3}(?!\w)
+      | (?<![\w.+-])(?:1[\x20.-])?(?:\([2-9]\d\d\)[\x20.-]?|[2-9]\d\d[\x20.-])\d{3}[\x20.-]\d{4}(?![\w]|[.-]\d)
+      | (?<![\w.+-])0\d{1,4}(?P<gap>[\x20./-])(?=\d{6}|\d(?:(?P=gap)?\d){6})  # Dates have fewer digits.
+        \d{2,8}(?:(?P=gap)\d{2,4}){0,3}(?![\w]|[.-]\d))
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
   | (?P<card>(?<![\w.-])\d(?:[\x20-]?\d){12,18}(?![\w]|[.-]\d))
 """, re.VERBOSE)
 TITLES = {
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин"),
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "госпожа"),
+    "neutral": ("Dr", "Doctor", "Doktor", "Docteur", "Doctora", "Dra", "Prof", "Professor", "Professeur", "Profesor",
+                "Mx", "Доктор", "доктор", "Профессор", "профессор"),
 }
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
-PERSON = re.compile(rf"(?<!\w)({'|'.join(sorted(GENDER, key=len, reverse=True))})\.?\x20({NAME})(?:\x20({NAME}))?")
+TITLE = "|".join(sorted(GENDER, key=len, reverse=True))
+PERSON = re.compile(rf"(?<!\w)({TITLE})\.?\x20(?!(?:{TITLE})\b)({NAME})(?:\x20({NAME}))?")
+CAPITALIZED = re.compile(rf"(?<!\w){NAME}")
 #: By script: syllables of made-up names, then their endings by role.
 SYLLABLES = {
     "latin": ("ba be da de ka ke la le ma me mi na ne ra re ri sa se ta te vi wa".split(),
-              {"male": "ron lin mas vid".split(), "female": "lia na ria sa".split(), "surname": "ner man berg ton".split()}),
+              {"male": "ron lin mas vid".split(), "female": "lia na ria sa".split(),
+               "neutral": "lin ra sel vi".split(), "surname": "ner man berg ton".split()}),
     "cyrillic": ("ба бе да де ка ла ле ма ме ми на не ра ре ри са се та те ви".split(),
-                 {"male": "мир лан тин дан".split(), "female": "лия на рия са".split(), "surname": "нер ман дин тар".split()}),
+                 {"male": "мир лан тин дан".split(), "female": "лия на рия са".split(),
+                  "neutral": "лин ра сел ви".split(), "surname": "нер ман дин тар".split()}),
 }
 ROUNDS = 6
 
@@ -117,7 +125,7 @@ def replace_form(found: re.Match, key: bytes) -> str:
     if kind == "ip":
         return ".".join(map(str, replace_values([int(part) for part in text.split(".")], [256] * 4, key, kind)))
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)[0]
+        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|0|1(?=[ .-])|", text)[0]
         return country + replace_characters(text[len(country):], key, country)
     digits = [int(c) for c in text if c.isdigit()]
     body = [int(c) for c in replace_characters("".join(map(str, digits[:-1])), key, kind)]
@@ -136,6 +144,12 @@ def names_in(text: str) -> dict[str, str]:
     return roles
 
 
+def capitalized(text: str) -> set[str]:
+    """Words written like names, in lower case, and the parts of double ones."""
+    words = {word.lower() for word in CAPITALIZED.findall(text)}
+    return words | {part for word in words if "-" in word for part in word.split("-")}
+
+
 def made_name(name: str, role: str, attempt: int, key: bytes) -> str:
     """A name for ``name`` in lower case; later attempts give longer ones."""
     syllables, endings = SYLLABLES["cyrillic" if re.search("[а-я]", name) else "latin"]
@@ -186,7 +200,11 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
         map_texts(docs.where(F.col("text").rlike(r"(?<!\w)(" + "|".join(GENDER) + r")\.? ")), lambda: listed,
                   "names array<struct<name: string, role: string>>")
         .select("_hash", F.inline("names")).distinct())
-    found = (mentions.join(name_surrogates(mentions, secret), "name").groupBy("_hash")
+    # Without any names, no document is searched for them.
+    words = map_texts(docs.limit(0) if mentions.isEmpty() else docs,
+                      lambda: lambda texts: [(list(capitalized(text)),) for text in texts], "words array<string>")
+    named = words.select("_hash", F.explode("words").alias("name")).union(mentions.select("_hash", "name"))
+    found = (named.join(name_surrogates(mentions, secret), "name").distinct().groupBy("_hash")
              .agg(F.map_from_entries(F.collect_list(F.struct("name", "made"))).alias("_names")))
 
     @F.pandas_udf("text string, n_replaced int")
@@ -200,11 +218,20 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
 
 def replace_all(text: str, names: dict[str, str], key: bytes) -> tuple[str, int]:
     text, count = FORMS.subn(lambda found: replace_form(found, key), text)
-    if names:  # Every mention in the text, with or without a title.
-        known: Callable[[re.Match], str] = lambda found: like(names[found[0].lower()], found[0])
+    if names:  # Every mention; in lower case only of names that have a title in this text.
+        titled, changed = names_in(text), 0
+
+        def known(found: re.Match) -> str:
+            nonlocal changed
+            name = found[0].lower()
+            if name not in names or found[0][0].islower() and name not in titled:
+                return found[0]
+            changed += 1
+            return like(names[name], found[0])
+
         pattern = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
-        text, more = re.subn(rf"(?<!\w)(?:{pattern})(?!\w)", known, text, flags=re.IGNORECASE)
-        count += more
+        text = re.sub(rf"(?<!\w)(?:{pattern})(?!\w)", known, text, flags=re.IGNORECASE)
+        count += changed
     return text, count
 
 
