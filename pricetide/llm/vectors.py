@@ -123,8 +123,8 @@ def link_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     links) and ``kept`` (it is that one).
 
     A vector that is null, zero or has null, infinite or undefined components is
-    linked with nothing, and so is one whose number of components isn't that of
-    most. Rows without an id are left as they are, too.
+    linked with nothing. Others are linked with vectors of as many components.
+    Rows without an id are left as they are, too.
     """
     value = F.col(column)
     vectors = vectors.select("vec_id", value.alias("vector"))
@@ -132,13 +132,19 @@ def link_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     single = vectors.schema["vector"].dataType.elementType.typeName() == "float"
     usable = (F.col("vec_id").isNotNull() & F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
               & F.exists(value, lambda x: x != 0))
-    sizes = vectors.where(usable).groupBy(F.size(value).alias("size")).count()
-    common = sizes.orderBy(F.desc("count"), "size").first()
-    alone = (F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if common is None:
-        return vectors.select("vec_id", *alone)
-    usable = F.coalesce(usable & (F.size(value) == common["size"]), F.lit(False))
-    nodes = cut_lineage(vectors.where(usable).groupBy("vector").agg(
+    usable = F.coalesce(usable, F.lit(False))
+    sizes = vectors.where(usable).select(F.size(value).alias("size")).distinct().collect()
+    found = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                          F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for size in sorted(row["size"] for row in sizes):
+        found = found.union(link_same_size(vectors.where(usable & (F.size(value) == size)), single))
+    return found
+
+
+def link_same_size(vectors: DataFrame, single: bool) -> DataFrame:
+    """The links of usable vectors with the same number of components, in single
+    or double precision."""
+    nodes = cut_lineage(vectors.groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     rows = nodes.count()
     sample = nodes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= 1_000_000 * SAMPLE_ROWS / rows)
@@ -176,9 +182,8 @@ def link_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     summed = (nodes.join(links, "id", "left").join(components, "id", "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "id").alias("component_id")))
-    return (vectors.where(usable).join(summed, "vector")
-            .select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-            .union(vectors.where(~usable).select("vec_id", *alone)))
+    return vectors.join(summed, "vector").select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
