@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricetide.operators.intervals import as_date
+
 TERMS = ["store_id", "product_id", "currency", "unit", "price"]
 OPEN = dt.datetime.max
 OUTPUT_ROWS = 10_000
@@ -89,6 +91,28 @@ def price_cuts(stretches: Iterable[Stretch], longest: dt.timedelta) -> Iterator[
     yield from found
 
 
+def price_alerts(stretches: Iterable[Stretch], longest: dt.timedelta) -> Iterator[tuple]:
+    """(item..., start, regular price, sale price, end, outcome) of each price cut, one at
+    a time. A cut ends when a price of at least the regular one follows ('returned'),
+    after ``longest`` ('expired'), or when no other price follows ('withdrawn')."""
+    cut, item, price, until = None, None, None, None
+    for start, end, (*next_item, next_price) in chain(stretches, [(OPEN, OPEN, (None,))]):
+        follows = until == start and item == next_item and next_price is not None
+        if cut:
+            began, regular, _ = cut
+            limit = began + longest if began < OPEN - longest else OPEN
+            back = follows and next_price >= regular
+            if limit < until or limit == until and not back:
+                yield *item, *cut, limit, "expired"
+                cut = None
+            elif back or not follows:
+                yield *item, *cut, until, "returned" if back else "withdrawn"
+                cut = None
+        if not cut and follows and price is not None and next_price < price:
+            cut = start, price, next_price
+        item, price, until = next_item, next_price, end
+
+
 def each_listing(history: DataFrame, work: Callable[[Iterator[Stretch]], Iterator[tuple]],
                  schema: str) -> DataFrame:
     """``work`` over every listing's stretches in force; its tuples follow the
@@ -132,3 +156,23 @@ def promotion_episodes(history: DataFrame, max_days: int = 60) -> DataFrame:
         "listing_id long, store_id long, product_id long, currency string, unit string, "
         "starts_at timestamp_ntz, ends_at timestamp_ntz, regular_price decimal(18,6), "
         "lowest_price decimal(18,6)"))
+
+
+ALERT_COLUMNS = ("store_id long, product_id long, currency string, unit string, starts_at timestamp_ntz, "
+                 "regular_price decimal(18,6), sale_price decimal(18,6), ends_at timestamp_ntz, outcome string")
+
+
+def promotion_alerts(history: DataFrame, max_days: int = 60) -> DataFrame:
+    """Every price cut with the end that it has by what is known now; see ``price_alerts``."""
+    longest = dt.timedelta(days=max_days)
+    return each_listing(history, lambda stretches: price_alerts(stretches, longest),
+                        f"listing_id long, {ALERT_COLUMNS}")
+
+
+def alerts_as_of(alerts: DataFrame, as_of) -> DataFrame:
+    """The alerts opened by the end of the day ``as_of``; those that end later are still running."""
+    midnight = F.lit(f"{as_date(as_of) + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+    ended = F.col("ends_at") < midnight
+    return (alerts.where(F.col("starts_at") < midnight)
+            .withColumn("outcome", F.when(ended, F.col("outcome")).otherwise("running"))
+            .withColumn("ends_at", F.when(ended, F.col("ends_at"))))
