@@ -12,13 +12,18 @@ from pricetide.session import cut_lineage
 SIDE, WIDER = 1_000.0, 4
 
 
+def store_owners(latest: DataFrame, stores: DataFrame) -> DataFrame:
+    """Id and owner of each of the ``latest`` store versions that has a banner."""
+    owners = retailer_ultimate_parent(stores).select("retailer_name", "ultimate_parent")
+    return latest.select("id", "retailer_name").join(owners, "retailer_name").select(
+        "id", F.coalesce("ultimate_parent", "retailer_name").alias("owner"))
+
+
 def owned_places(stores: DataFrame) -> DataFrame:
     """Latest version of each store with a banner and a point: id, owner, x and y."""
-    owners = retailer_ultimate_parent(stores).select("retailer_name", "ultimate_parent")
     latest = latest_versions(stores).where(F.col("retailer_name").isNotNull())
     points = projected_points(latest).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return (latest.select("id", "retailer_name").join(points, "id").join(owners, "retailer_name")
-            .select("id", F.coalesce("ultimate_parent", "retailer_name").alias("owner"), "x", "y"))
+    return store_owners(latest, stores).join(points, "id").select("id", "owner", "x", "y")
 
 
 def nearest_competitor(stores: DataFrame) -> DataFrame:

@@ -20,12 +20,15 @@ from pricetide.plans import (
     dimensions,
     forecast,
     history,
+    leadership,
     listings,
     monthly,
     parity,
     quality,
     revisions,
+    seasonal,
     stores,
+    survival,
 )
 from pricetide.session import cut_lineage
 from pricetide.sources import sinks
@@ -123,6 +126,10 @@ def food_price_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.food_price_year_over_year(_src(spark, folder, "food_price_observations"))
 
 
+def cpi_seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal.cpi_seasonal_adjustment(_src(spark, folder, "cpi_observations"))
+
+
 def cpi_latest_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.cpi_latest_by_region(_src(spark, folder, "cpi_observations"))
 
@@ -404,6 +411,17 @@ def promotion_episodes(spark: SparkSession, folder: str, max_days: int = 60) ->
     return history.promotion_episodes(_history(spark, folder), max_days)
 
 
+def price_duration_survival(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return survival.price_duration_survival(_history(spark, folder), as_of)
+
+
+def price_leadership(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    table = _src(spark, folder, "stores")
+    dim, _ = _dims(spark, folder)
+    owners = competitors.store_owners(stores.latest_versions(table).where("retailer_name IS NOT NULL"), table)
+    return leadership.price_leadership(_history(spark, folder), dim, owners, days)
+
+
 def product_metrics_revisions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                               delay_days: int = 2) -> DataFrame:
     dim, _ = _dims(spark, folder)
