@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricetide.operators.intervals import DEFAULT_AS_OF, DEFAULT_START, as_date
 from pricetide.plans import (
     approx,
+    baskets,
     competitors,
     daily,
     dimensions,
@@ -411,6 +412,12 @@ def promotion_episodes(spark: SparkSession, folder: str, max_days: int = 60) ->
     return history.promotion_episodes(_history(spark, folder), max_days)
 
 
+def cheapest_basket_stores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_stores: int = 3,
+                           basket: list[baskets.Item] | None = None) -> DataFrame:
+    dim, _ = _dims(spark, folder)
+    return baskets.cheapest_basket_stores(_src(spark, folder, "product_listings_history"), dim, as_of, max_stores, basket)
+
+
 def price_duration_survival(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return survival.price_duration_survival(_history(spark, folder), as_of)
 
