@@ -27,8 +27,9 @@ from pricetide.llm.texts import map_texts, read_table, tokenizer_file
 from pricetide.session import cut_lineage
 
 CAPACITY = 2048
-#: Distinct words that a worker remembers before it starts afresh.
-TABLE_WORDS = 1_000_000
+#: Distinct words that a worker remembers before it starts afresh, and their characters
+#: at most. Longer ones, as in scripts without spaces, are not remembered.
+TABLE_WORDS, WORD_CHARACTERS = 1_000_000, 64
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 100_000
 #: Marks between a Latin letter and white space, which are tokens of their own (not after
@@ -52,7 +53,9 @@ class WordIds(dict):
             ids = [token.id for token in self.tokenizer.model.tokenize(word.lower())]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        found = np.array(ids, "<u4").tobytes()
+        if len(word) <= WORD_CHARACTERS:
+            self[word] = found
         return found
 
 

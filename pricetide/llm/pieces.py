@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.llm.texts import map_texts, read_table, tokenizer_file
 
 MARKER = "▁"
-#: Distinct marked words that a worker remembers before it starts afresh.
-TABLE_WORDS = 500_000
+#: Distinct marked words that a worker remembers before it starts afresh, and their
+#: characters at most. Longer ones, as in scripts without spaces, are not remembered.
+TABLE_WORDS, WORD_CHARACTERS = 500_000, 64
 SPACED = re.compile(r" +[^ ]*")
 
 
@@ -54,7 +55,8 @@ class WordTable:
             found = self.model.encode(texts, num_threads=1)
             return [(len(ids), ",".join(map(str, ids)), self.model.decode(ids)) for ids in found]
         split = [marked_words(text) for text in texts]
-        if missing := {word for words in split for word in words if word not in self.ids}:
+        missing = {word for words in split for word in words if word not in self.ids}
+        if missing:
             self.learn(missing if len(self.ids) + len(missing) <= TABLE_WORDS
                        else {word for words in split for word in words})
         made = []
@@ -63,6 +65,10 @@ class WordTable:
             if not self.decoded.keys().isdisjoint(words):
                 words = [self.decoded.get(word, word) for word in words]
             made.append((ids.count(",") + 1 if ids else 0, ids, " ".join(words)))
+        for word in missing:
+            if len(word) > WORD_CHARACTERS:
+                del self.ids[word]
+                self.decoded.pop(word, None)
         return made
 
 

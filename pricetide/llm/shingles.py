@@ -8,8 +8,8 @@ import numpy as np
 import xxhash
 
 WORD = re.compile(r"\w+")
-#: Distinct words that a worker remembers before it starts afresh.
-TABLE_WORDS = 500_000
+#: Distinct words that a worker remembers before it starts afresh, and their characters at most.
+TABLE_WORDS, WORD_CHARACTERS = 500_000, 64
 
 
 class WordHashes(dict):
@@ -18,7 +18,9 @@ class WordHashes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= TABLE_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= WORD_CHARACTERS:
+            self[word] = value
         return value
 
 
