@@ -31,8 +31,6 @@ from pricetide.session import cut_lineage
 FOLDS, HELD_OUT = 5, 0
 #: Labelled documents that the lexicon is learned from, about, at most.
 SAMPLE_ROWS = 10_000
-#: Terms in the lexicon, and phrases excepted, at most.
-TERMS = 1_000
 #: Characters of the stems that are tried as terms.
 STEMS = range(3, 11)
 #: Least documents with a phrase, and least weight of a term.
@@ -40,8 +38,8 @@ LEAST_DOCUMENTS, LEAST_WEIGHT = 3, 2.0
 #: Words added to a text's length, so that one term in a few words is no large share.
 SPARE_WORDS = 100
 #: Letters that look like the Latin ones below them, Cyrillic then Greek.
-LOOKALIKES = str.maketrans("авеіјкмнорѕтухԁӏαεικνορτυχ",
-                           "abeijkmhopstyxdlaeikvoptux")
+LOOKALIKES = str.maketrans("авсԁеёһніїјкӏмопрԛгѕтуѵԝх" "αάβϲεέηικμνοόρτυύχγω",
+                           "abcdeehhiijklmonpqrstyvwx" "aabceenikuvooptuuxyw")
 #: Digits read as letters.
 DIGITS = str.maketrans("0134578", "oieastb")
 INNER_SIGN = re.compile(r"(?<=\w)[@$](?=\w)")
@@ -138,24 +136,25 @@ def counted(texts: DataFrame, count_terms: Callable[[list[str]], Counter[str]])
 
 def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """The lexicon from a sample of about SAMPLE_ROWS labelled documents, chosen by
-    a hash of their ids. Without toxic documents every text scores low."""
+    a hash of their ids. Without both toxic and harmless ones every text scores low."""
     labels = training_labels(labels, "toxic", FOLDS, HELD_OUT)
     share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                          .repartition("doc_id").select("label", "text"))
     toxic, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if not 0 < toxic < rows:
+        return Lexicon({}, base=-1.0)
     # Mean share in toxic texts against that in harmless ones, with half a harmless text more.
     usual = F.col("toxic_share") / F.greatest("toxic", F.lit(1))
-    odds = (F.log(F.col("toxic_share") / max(toxic, 1))
+    odds = (F.log(F.col("toxic_share") / toxic)
             - F.log((F.col("harmless_share") + usual / 2) / (rows - toxic + 1.0)))
     # Two standard errors less, or rare words would count that only chance put there.
     weight = odds - 2 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("harmless") + 0.5))
     found = (counted(sample, terms_of).where(F.col("toxic") > 0)
              .select("term", "toxic", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
              .orderBy(F.desc(F.col("toxic") * F.col("weight")), F.col("term").endswith(" "),
-                      F.desc(F.length("term")), "term")
-             .limit(20 * TERMS).drop("toxic").collect())
+                      F.desc(F.length("term")), "term").drop("toxic").collect())
     lexicon = Lexicon(distinct_terms(found))
     lengths = sorted({len(term) for term in lexicon.weights})
 
@@ -167,7 +166,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     lexicon.exceptions = [row["term"] for row in counted(sample, phrases)
                           .where((F.col("harmless") >= LEAST_DOCUMENTS)
                                  & (F.col("harmless") * toxic > F.col("toxic") * (rows - toxic)))
-                          .orderBy(F.desc("harmless"), "term").limit(TERMS).collect()]
+                          .orderBy("term").collect()]
     weighed = map_texts(sample, lambda: weigher(lexicon), "weight double").select("label", "weight").collect()
     calibrate(lexicon, np.array([row["weight"] for row in weighed], float),
               np.array([row["label"] for row in weighed], float))
@@ -179,7 +178,7 @@ def distinct_terms(found: list) -> dict[str, float]:
     kept: dict[str, float] = {}
     starts: set[str] = set()
     for term, weight in found:
-        if len(kept) < TERMS and term not in starts and not any(term[:i] in kept for i in range(1, len(term))):
+        if term not in starts and not any(term[:i] in kept for i in range(1, len(term))):
             kept[term] = weight
             starts |= {term[:i] for i in range(1, len(term) + 1)}
     return kept
@@ -199,7 +198,7 @@ def calibrate(lexicon: Lexicon, weight: np.ndarray, label: np.ndarray) -> None:
         found += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
-    lexicon.base, lexicon.slope = float(found[0]) if len(label) else -1.0, float(max(found[1], 0.0))
+    lexicon.base, lexicon.slope = float(found[0]), float(max(found[1], 0.0))
 
 
 def weigher(lexicon: Lexicon):
