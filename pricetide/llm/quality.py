@@ -53,6 +53,8 @@ class Discriminant:
     means: np.ndarray
     factors: np.ndarray
     constants: np.ndarray
+    #: Whether there were labelled documents of both classes.
+    learned: bool
 
     def score(self, values: np.ndarray) -> np.ndarray:
         """Chance of class 1, from the difference of the log densities."""
@@ -87,7 +89,7 @@ def fit(described: DataFrame) -> Discriminant:
         means.append(mean)
         factors.append(np.linalg.inv(lower))
         constants.append(np.log(max(total[0], 1.0)) - np.log(np.diag(lower)).sum())
-    return Discriminant(np.array(means), np.array(factors), np.array(constants))
+    return Discriminant(np.array(means), np.array(factors), np.array(constants), len(found) > 1)
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -110,8 +112,10 @@ def text_score(model: Discriminant) -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least LEAST_SCORE."""
-    return docs.where(text_score(train(describe(docs), labels)) >= LEAST_SCORE)
+    """The rows of ``docs`` whose text scores at least LEAST_SCORE; all of them where
+    the labels don't hold both good and bad documents, which leaves nothing to tell by."""
+    model = train(describe(docs), labels)
+    return docs.where(text_score(model) >= LEAST_SCORE) if model.learned else docs
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
