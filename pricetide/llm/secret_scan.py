@@ -217,6 +217,29 @@ def listed(kinds: list[str]) -> Column:
         ":", F.element_at(names, m["rank"] + 1), m["start"], m["end"])), ",")
 
 
+def marked(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each of ``spans``, sorted by start. Each block
+    of them works on its own stretch of the text, so that many in one text stay cheap."""
+    none = F.array().cast("array<string>")
+
+    def block_parts(block: Column, start: Column) -> Column:
+        until = F.greatest(start, F.array_max(F.transform(block, lambda m: m["end"])))
+        return bound(F.substring(text, start + 1, until - start), lambda stretch: F.aggregate(
+            block, F.struct(start.alias("at"), none.alias("parts")),
+            lambda state, m: F.struct(F.greatest(state["at"], m["end"]).alias("at"), F.when(
+                m["start"] >= state["at"], F.concat(state["parts"], F.array(
+                    F.substring(stretch, state["at"] - start + 1, m["start"] - state["at"]), F.lit(mark))))
+                .otherwise(state["parts"]).alias("parts"))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.size(spans) - 1, F.lit(BLOCK)),
+                         lambda i: F.slice(spans, i + 1, F.lit(BLOCK)))
+    return F.aggregate(
+        blocks, F.struct(F.lit(0).alias("at"), none.alias("parts")),
+        lambda state, block: bound(block_parts(block, state["at"]), lambda made: F.struct(
+            made["at"].alias("at"), F.concat(state["parts"], F.array(F.array_join(made["parts"], ""))).alias("parts"))),
+        lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mark``; texts without
     findings stay as they are, null ones included. A column ``n_chars`` follows."""
@@ -224,20 +247,13 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     spans = find_secrets(docs).withColumn("spans", F.array_sort(F.concat(*kinds))).where(F.size("spans") > 0)
     spans = spans.select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"])
     text = F.col("doc.text")
-    kept = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda state, m: F.when(m["start"] >= state["at"], F.struct(
-            m["end"].alias("at"), F.concat(state["parts"], F.array(
-                F.substring(text, state["at"] + 1, m["start"] - state["at"]), F.lit(mark))).alias("parts")))
-        .otherwise(F.struct(F.greatest(state["at"], m["end"]).alias("at"), state["parts"].alias("parts"))),
-        lambda state: F.concat(F.array_join(state["parts"], ""),
-                               F.substring(text, state["at"] + 1, F.length(text))))
+    kept = F.when(F.col("spans").isNotNull(), marked(text, F.col("spans"), mark))
     # As one column, the documents may have columns of any name.
     clean = (docs.select(F.struct(*docs.columns).alias("doc"))
              .join(spans, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
                    & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash")), "left")
              .select("doc", F.col("spans").isNull().alias("same"),
-                     F.when(F.col("spans").isNull(), text).otherwise(kept).alias("clean")))
+                     F.coalesce(kept, text).alias("clean")))
     changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return clean.select(*[
         F.when(F.col("same"), F.col("doc")[name]).otherwise(changed[name]).alias(name) if name in changed
