@@ -1,16 +1,21 @@
 """Replacing personal data by surrogates.
 
-Emails, phone numbers, IP addresses and card numbers keep their form: a keyed
-permutation of all values of that form gives each its surrogate, so that two
-values never share one, none stays itself, and the same value has the same
-surrogate in every document. Names that follow a title anywhere in the corpus get
-made-up names of the same gender, script and case in all documents. Those could coincide, so all distinct names are checked
+Emails, phone numbers, IP addresses, card, account and social security numbers keep
+their form: a keyed permutation of all values of that form gives each its surrogate,
+so that two values never share one, none stays itself, and the same value has the same
+surrogate in every document.
+
+Names get made-up names of the same gender, script and case. A name is known in a
+document that has it after a title ("Mrs Smith"), and in all that have a full name
+which follows a title somewhere ("Jane Smith"). Elsewhere the same words may be a month
+or a country and stay. Surrogates could coincide, so all distinct names are checked
 against each other and tried again until every one has a surrogate of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 
 import pandas as pd
@@ -22,12 +27,16 @@ from pricetide.session import cut_lineage
 
 FORMS = re.compile(r"""
     (?P<email>(?<![\w.+%-])[\w.+%-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
+  | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w))
+  | (?P<social>(?<![\w.+-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w]|[.-]\d))
+  | (?P<ip6>(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:|::)(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:?|:){1,14}(?![\w:]))
   | (?P<phone>(?<![\w+])\+\d{1,3}[\x20.-]?(?:\(\d{2,4}\)|\d{2,4})(?:[\x20.-]?\d{2,4}){2,3}(?!\w)
       | (?<![\w.+-])(?:1[\x20.-])?(?:\([2-9]\d\d\)[\x20.-]?|[2-9]\d\d[\x20.-])\d{3}[\x20.-]\d{4}(?![\w]|[.-]\d)
       | (?<![\w.+-])0\d{1,4}(?P<gap>[\x20./-])(?=\d{6}|\d(?:(?P=gap)?\d){6})  # Dates have fewer digits.
         \d{2,8}(?:(?P=gap)\d{2,4}){0,3}(?![\w]|[.-]\d))
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
-  | (?P<card>(?<![\w.-])\d(?:[\x20-]?\d){12,18}(?![\w]|[.-]\d))
+  | (?P<card>(?<![\w.-])(?:4(?:[\x20-]?\d){12}(?:(?:[\x20-]?\d){3}){0,2}|[25](?:[\x20-]?\d){15}|3(?:[\x20-]?\d){13,15}
+      | 6(?:[\x20-]?\d){15,18})(?![\w]|[.-]\d))  # By issuer: other long numbers are articles or times.
 """, re.VERBOSE)
 TITLES = {
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин"),
@@ -35,11 +44,14 @@ TITLES = {
     "neutral": ("Dr", "Doctor", "Doktor", "Docteur", "Doctora", "Dra", "Prof", "Professor", "Professeur", "Profesor",
                 "Mx", "Доктор", "доктор", "Профессор", "профессор"),
 }
+#: Public mail hosts, which name nobody.
+MAIL_HOSTS = frozenset("""aol.com gmail.com gmx.de gmx.net googlemail.com hotmail.com icloud.com live.com mail.ru
+    msn.com outlook.com proton.me protonmail.com web.de yahoo.com yandex.ru""".split())
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
 TITLE = "|".join(sorted(GENDER, key=len, reverse=True))
 PERSON = re.compile(rf"(?<!\w)({TITLE})\.?\x20(?!(?:{TITLE})\b)({NAME})(?:\x20({NAME}))?")
-CAPITALIZED = re.compile(rf"(?<!\w){NAME}")
+FULL_NAME = re.compile(rf"(?<!\w)(?=({NAME}\x20{NAME})(?!\w))")
 #: By script: syllables of made-up names, then their endings by role.
 SYLLABLES = {
     "latin": ("ba be da de ka ke la le ma me mi na ne ra re ri sa se ta te vi wa".split(),
@@ -117,11 +129,59 @@ def check_digit(digits: list[int]) -> int:
     return -sum(doubled) % 10
 
 
+def replace_host(host: str, key: bytes) -> str:
+    """Another host with the same ending; public mail hosts stay."""
+    if host.lower() in MAIL_HOSTS:
+        return host
+    labels = host.split(".")
+    ending = 2 if len(labels) > 2 and len(labels[-1]) == 2 and len(labels[-2]) <= 3 else 1  # As in co.uk.
+    return ".".join([*(replace_characters(label, key, f"host {i}") for i, label in enumerate(labels[:-ending])),
+                     *labels[-ending:]])
+
+
+def replace_address(text: str, key: bytes) -> str:
+    """Other hexadecimal digits for those of an IPv6 address; no address stays."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return text
+    places = [i for i, c in enumerate(text) if c != ":"]
+    if not places:
+        return text
+    made = replace_values([int(text[i], 16) for i in places], [16] * len(places), key, re.sub(r"\w", "x", text))
+    found = list(text)
+    for i, value in zip(places, made):
+        found[i] = f"{value:X}" if text.isupper() else f"{value:x}"
+    return "".join(found)
+
+
+def replace_account(text: str, key: bytes) -> str:
+    """Another valid account number of the same country; what isn't valid stays."""
+    def rest(account: str, country: str) -> int:
+        return int("".join(str(int(c, 36)) for c in account + country)) % 97
+
+    packed = text.replace(" ", "")
+    if rest(packed[4:], packed[:4]) != 1:
+        return text
+    body = replace_characters(packed[4:], key, packed[:2])
+    made = iter(f"{packed[:2]}{98 - rest(body, packed[:2] + '00'):02}{body}")
+    return "".join(" " if c == " " else next(made) for c in text)
+
+
 def replace_form(found: re.Match, key: bytes) -> str:
     kind, text = found.lastgroup, found[0]
     if kind == "email":
         name, _, host = text.rpartition("@")
-        return f"{replace_characters(name, key, host.lower())}@{host}"
+        return f"{replace_characters(name, key, host.lower())}@{replace_host(host, key)}"
+    if kind == "iban":
+        return replace_account(text, key)
+    if kind == "ip6":
+        return replace_address(text, key)
+    if kind == "social":
+        # Area, group and number in the ranges that are given out.
+        area, group, last = (int(part) for part in text.split("-"))
+        made = replace_values([area - 1 - (area > 666), group - 1, last - 1], [898, 99, 9999], key, kind)
+        return f"{made[0] + 1 + (made[0] >= 665):03}-{made[1] + 1:02}-{made[2] + 1:04}"
     if kind == "ip":
         return ".".join(map(str, replace_values([int(part) for part in text.split(".")], [256] * 4, key, kind)))
     if kind == "phone":
@@ -144,10 +204,14 @@ def names_in(text: str) -> dict[str, str]:
     return roles
 
 
-def capitalized(text: str) -> set[str]:
-    """Words written like names, in lower case, and the parts of double ones."""
-    words = {word.lower() for word in CAPITALIZED.findall(text)}
-    return words | {part for word in words if "-" in word for part in word.split("-")}
+def titled_names(text: str) -> set[str]:
+    """Full names that follow a title, in lower case."""
+    return {f"{first} {second}".lower() for _, first, second in PERSON.findall(text) if second}
+
+
+def full_names(text: str) -> set[str]:
+    """Pairs of words written like a full name, in lower case."""
+    return {name.lower() for name in FULL_NAME.findall(text)}
 
 
 def made_name(name: str, role: str, attempt: int, key: bytes) -> str:
@@ -195,16 +259,18 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     with which surrogates."""
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
     docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"))
-    listed = lambda texts: [(list(names_in(text).items()),) for text in texts]
+    listed = lambda texts: [(list(names_in(text).items()), list(titled_names(text))) for text in texts]
     mentions = cut_lineage(
         map_texts(docs.where(F.col("text").rlike(r"(?<!\w)(" + "|".join(GENDER) + r")\.? ")), lambda: listed,
-                  "names array<struct<name: string, role: string>>")
-        .select("_hash", F.inline("names")).distinct())
-    # Without any names, no document is searched for them.
-    words = map_texts(docs.limit(0) if mentions.isEmpty() else docs,
-                      lambda: lambda texts: [(list(capitalized(text)),) for text in texts], "words array<string>")
-    named = words.select("_hash", F.explode("words").alias("name")).union(mentions.select("_hash", "name"))
-    found = (named.join(name_surrogates(mentions, secret), "name").distinct().groupBy("_hash")
+                  "names array<struct<name: string, role: string>>, people array<string>"))
+    titled = mentions.select("_hash", F.inline("names"))
+    people = cut_lineage(mentions.select(F.explode("people").alias("person")).distinct())
+    # Without any full names, no document is searched for them.
+    pairs = map_texts(docs.limit(0) if people.isEmpty() else docs,
+                      lambda: lambda texts: [(list(full_names(text)),) for text in texts], "people array<string>")
+    met = pairs.select("_hash", F.explode("people").alias("person")).join(people, "person")
+    named = met.select("_hash", F.explode(F.split("person", " ")).alias("name")).union(titled.select("_hash", "name"))
+    found = (named.join(name_surrogates(titled.select("name", "role"), secret), "name").distinct().groupBy("_hash")
              .agg(F.map_from_entries(F.collect_list(F.struct("name", "made"))).alias("_names")))
 
     @F.pandas_udf("text string, n_replaced int")
@@ -217,9 +283,17 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
 
 
 def replace_all(text: str, names: dict[str, str], key: bytes) -> tuple[str, int]:
-    text, count = FORMS.subn(lambda found: replace_form(found, key), text)
+    changed = 0
+
+    def form(found: re.Match) -> str:
+        nonlocal changed
+        made = replace_form(found, key)
+        changed += made != found[0]
+        return made
+
+    text = FORMS.sub(form, text)
     if names:  # Every mention; in lower case only of names that have a title in this text.
-        titled, changed = names_in(text), 0
+        titled = names_in(text)
 
         def known(found: re.Match) -> str:
             nonlocal changed
@@ -231,8 +305,7 @@ def replace_all(text: str, names: dict[str, str], key: bytes) -> tuple[str, int]
 
         pattern = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
         text = re.sub(rf"(?<!\w)(?:{pattern})(?!\w)", known, text, flags=re.IGNORECASE)
-        count += changed
-    return text, count
+    return text, changed
 
 
 def private_documents(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
