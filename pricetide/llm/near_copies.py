@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
+import re
 from bisect import bisect_left
 from itertools import combinations
 
@@ -49,16 +50,24 @@ def sketch_count(runs: int) -> int:
 
 
 SEEDS = mix(np.arange(1, sketch_count(FEW_RUNS + 1) + 1, dtype=np.uint64))
-#: Texts on either side of a block.
-BLOCK_ROWS = 500
+#: Texts on either side of a block, and their characters together, about, at most.
+BLOCK_ROWS, BLOCK_CHARACTERS = 500, 1 << 24
+#: Characters of scripts that put no spaces between words: Thai to Khmer, kana and Chinese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Bits of the position masks that an alignment remembers, about, at most.
 MASK_BITS = 1 << 28
 
 
+def word_runs(text: str) -> np.ndarray:
+    """The five-word runs of a text in order. In scripts without spaces every
+    character counts as a word."""
+    return shingles(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text))
+
+
 def labelled_runs(text: str) -> np.ndarray:
     """The five-word runs of a text in order, all distinct: a repeated run is told
     apart by the number of times it came before."""
-    runs = shingles(text)
+    runs = word_runs(text)
     order = np.argsort(runs, kind="stable")
     placed = runs[order]
     same = placed[1:] == placed[:-1]
@@ -76,7 +85,7 @@ def shared_sets(runs: np.ndarray) -> list[tuple[int, int, int]]:
     """For a text of few runs, each set of runs that a similar text can have in
     common with it: a number for the set, how many runs of the text are not in it,
     and how many the two texts may have outside it together."""
-    if len(runs) > FEW_RUNS:
+    if not 0 < len(runs) <= FEW_RUNS:
         return []
     values, found = runs.tolist(), []
     for missing in range(len(values) - math.ceil(SIMILARITY * len(values)) + 1):
@@ -148,7 +157,7 @@ def alike(left_text: str, right_text: str, left: np.ndarray, right: np.ndarray)
         ends[found:found + 1] = [place]
     if enough(len(ends)):
         return True
-    plain = shingles(left_text), shingles(right_text)
+    plain = word_runs(left_text), word_runs(right_text)
     if (plain[0] == left).all() and (plain[1] == right).all():
         return False  # Without repeated runs no alignment is longer than the chain.
     return enough(longest_alignment(*plain))
@@ -158,8 +167,9 @@ def describe(texts: list[str]) -> list[tuple[bytes, list[int], list[tuple[int, i
     made = []
     for text in texts:
         runs = labelled_runs(text)
-        # Equal runs in equal order are equal words.
-        made.append((hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), sketches(runs), shared_sets(runs)))
+        # Equal runs in equal order are equal words. Without words the other signs tell texts apart.
+        words = runs.tobytes() or "".join(text.split()).encode()
+        made.append((hashlib.blake2b(words, digest_size=16).digest(), sketches(runs), shared_sets(runs)))
     return made
 
 
@@ -204,13 +214,16 @@ def remaining_links(buckets: DataFrame, texts: DataFrame, components: DataFrame)
     """Links between classes that share a bucket. Texts outside a bucket's largest
     class are compared with all of the bucket, in blocks."""
     rows = (buckets.join(components, F.col("content") == F.col("id"), "left")
-            .select("bucket", "content", F.coalesce("component", "content").alias("component")))
-    classes = rows.groupBy("bucket", "component").count()
+            .select("bucket", "content", "characters", F.coalesce("component", "content").alias("component")))
+    # Rows to a side, where a text counts as several if it is long.
+    room = F.greatest(F.lit(1.0), F.col("characters") * (BLOCK_ROWS / BLOCK_CHARACTERS))
+    classes = rows.groupBy("bucket", "component").agg(F.count("*").alias("count"), F.sum(room).alias("room"))
+    largest = F.max(F.struct("count", "component", "room"))
     open_buckets = (classes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.sum("count").alias("all"), (F.sum("count") - F.max("count")).alias("outside"))
-        .where(F.col("outside") > 0))
-    parts = lambda count: F.ceil(F.col(count) / BLOCK_ROWS).cast("int")
+        largest["component"].alias("largest"), F.sum("room").alias("all"),
+        (F.sum("room") - largest["room"]).alias("outside"), (F.sum("count") - largest["count"]).alias("others"))
+        .where(F.col("others") > 0))
+    parts = lambda count: F.greatest(F.lit(1), F.ceil(F.col(count) / BLOCK_ROWS)).cast("int")
     spread = lambda count: F.pmod(F.xxhash64("content"), parts(count)).cast("int")
     upto = lambda count: F.sequence(F.lit(0), parts(count) - 1)
     rows = rows.join(open_buckets, "bucket")
@@ -228,24 +241,28 @@ def find_classes(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: its ``doc_id`` and ``text_hash``, the
     smallest id in its class as ``class_id``, and ``kept`` for one row of each.
 
-    Texts with the same words are copies, null and empty ones among them. Null
-    ids come last, and repeated rows count as copies.
+    Texts with the same words are copies, as are those without words with the same
+    other signs, null and empty ones among them. Null ids come last, and repeated
+    rows count as copies.
     """
     hashed = F.xxhash64(F.coalesce("text", F.lit("")))
     described = cut_lineage(map_texts(
-        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashed.alias("text_hash"), "text"),
+        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashed.alias("text_hash"),
+                    F.coalesce(F.length("text"), F.lit(0)).alias("characters"), "text"),
         lambda: describe, "content binary, sketches array<long>,"
         "sets array<struct<bucket: long, missing: int, spare: int>>"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "text_hash")
     distinct = cut_lineage(described.groupBy("content").agg(
-        F.min(place).alias("first"), F.first("sketches").alias("sketches"), F.first("sets").alias("sets")))
-    entries = (distinct.select("content", F.explode("sketches").alias("bucket"), F.lit(0).alias("missing"),
-                               F.lit(0).alias("spare")).union(distinct.select("content", F.inline("sets"))))
+        F.min(place).alias("first"), F.max("characters").alias("characters"),
+        F.first("sketches").alias("sketches"), F.first("sets").alias("sets")))
+    entries = (distinct.select("content", "characters", F.explode("sketches").alias("bucket"), F.lit(0).alias("missing"),
+                               F.lit(0).alias("spare"))
+               .union(distinct.select("content", "characters", F.inline("sets"))))
     shared = (entries.groupBy("bucket").agg(F.count("*").alias("count"), F.min("missing").alias("least"))
               .where(F.col("count") > 1).select("bucket", "least"))
     # Texts with too many runs outside a shared set are similar to none there.
     buckets = cut_lineage(entries.join(shared, "bucket").where(F.col("missing") + F.col("least") <= F.col("spare"))
-                          .select("bucket", "content", "missing"))
+                          .select("bucket", "content", "characters", "missing"))
     wanted = buckets.select("content").distinct().join(distinct, "content").select(
         "content", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     texts = cut_lineage(docs.select("doc_id", "text", hashed.alias("_text_hash"))
