@@ -52,9 +52,10 @@ def rotation(sample: np.ndarray, seed: int) -> np.ndarray:
     return axes @ turn
 
 
-def keys(vectors: np.ndarray, axes: np.ndarray, width: int) -> np.ndarray:
-    """For each vector the numbers that ``width`` signs at a time make, one to a table."""
-    bits = vectors @ axes >= 0
+def keys(vectors: np.ndarray, axes: np.ndarray, middle: np.ndarray, width: int) -> np.ndarray:
+    """For each vector the numbers that ``width`` bits at a time make, one to a table. A
+    bit says on which side of the sample's ``middle`` the vector lies along an axis."""
+    bits = vectors @ axes >= middle
     tables = bits.shape[1] // width
     bits = bits[:, :tables * width].reshape(len(vectors), tables, width)
     return bits @ (1 << np.arange(width, dtype=np.int64))
@@ -67,21 +68,26 @@ def neighbours(sample: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * sample + (1 - cosine ** 2) ** 0.5 * unit(aside)
 
 
-def learn(sample: np.ndarray, rows: int) -> tuple[np.ndarray, int, int]:
-    """Axes, bits to a table and number of tables for ``rows`` vectors."""
+def learn(sample: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Axes, the middle along them, bits to a table and number of tables for ``rows``
+    vectors. Axes are turned around the sample's mean: where all vectors share a
+    direction, their signs would otherwise be the same."""
     size = sample.shape[1]
     width = min(size, max(0, int(np.ceil(np.log2(max(1, rows) / BUCKET_ROWS)))))
     if size < 2 or width == 0:
-        return np.zeros((size, 1)), 1, 1
+        return np.zeros((size, 1)), np.zeros(1), 1, 1
     near, met, axes, tables = neighbours(sample, COSINE), np.zeros(len(sample), bool), [], 0
+    mean = sample.mean(axis=0)
     while True:
-        axes.append(rotation(sample, len(axes)))
-        for same in (keys(sample, axes[-1], width) == keys(near, axes[-1], width)).T:
+        axes.append(rotation(sample - mean, len(axes)))
+        middle = mean @ axes[-1]
+        for same in (keys(sample, axes[-1], middle, width) == keys(near, axes[-1], middle, width)).T:
             met |= same
             tables += 1
             if met.mean() >= RECALL:
                 used = size // width * width
-                return np.hstack([turned[:, :used] for turned in axes]), width, tables
+                found = np.hstack([turned[:, :used] for turned in axes])
+                return found, mean @ found, width, tables
 
 
 def block(rows: pd.DataFrame, kind: str, cosine: float = COSINE) -> pd.DataFrame:
@@ -150,7 +156,7 @@ def link_same_size(vectors: DataFrame, single: bool) -> DataFrame:
     sample = nodes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= 1_000_000 * SAMPLE_ROWS / rows)
     sample = np.array([row["vector"] for row in sample.select("vector").collect()] or
                       [nodes.first()["vector"]], float)
-    axes, width, tables = learn(unit(sample), rows)
+    axes, middle, width, tables = learn(unit(sample), rows)
     kind = "<f4" if single else "<f8"
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +164,7 @@ def link_same_size(vectors: DataFrame, single: bool) -> DataFrame:
             if not batch.num_rows:
                 continue
             raw = np.asarray(batch.column("vector").flatten()).astype(kind).reshape(batch.num_rows, -1)
-            made = keys(unit(raw), axes, width)[:, :tables]
+            made = keys(unit(raw), axes, middle, width)[:, :tables]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("copies"), pa.array([row.tobytes() for row in raw], pa.binary()),
                  pa.array(list(made), pa.list_(pa.int64()))], names=["id", "copies", "vector", "keys"])

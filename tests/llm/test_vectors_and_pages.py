@@ -8,7 +8,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from pricetide.llm import codebooks, pages, whitening
+from pricetide.llm import codebooks, pages, vectors, whitening
 
 COLUMNS = "vec_id long, embedding array<float>, label int, code string, task int, vector string, n long"
 
@@ -154,3 +154,16 @@ def test_page_tables(spark):
     got = pages.extract_texts(spark.createDataFrame(rows, schema)).collect()
     assert sorted((row["page_id"] or 0, row["n_chars"]) for row in got) == [(0, 3), (1, 0), (1, 0), (2, 499_999)]
     assert pages.extract_texts(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_codes_stay_even_where_vectors_share_a_direction():
+    """At a mean cosine of a half between all vectors no bucket is crowded, and near
+    vectors still meet in a table."""
+    draw = np.random.default_rng(2)
+    sample = vectors.unit(draw.normal(size=(4000, 64)) + np.r_[8.0, np.zeros(63)])
+    assert 0.45 < (sample[:500] @ sample[500:1000].T).mean() < 0.55
+    axes, middle, width, tables = vectors.learn(sample, 256_000)
+    found, near = (vectors.keys(values, axes, middle, width)[:, :tables]
+                   for values in (sample, vectors.neighbours(sample, vectors.COSINE)))
+    assert width == 8 and max(np.bincount(found[:, table]).max() for table in range(tables)) < 4000 * 0.03
+    assert (found == near).any(axis=1).mean() >= vectors.RECALL
