@@ -124,11 +124,12 @@ def counted(texts: DataFrame, count_terms: Callable[[list[str]], Counter[str]])
     def shares(batch: list[str]) -> Iterable[tuple]:
         for words in map(fold, batch):
             length = len(words) + SPARE_WORDS
-            yield ([{"term": term, "share": times / length} for term, times in count_terms(words).items()],)
+            terms = count_terms(words)
+            yield list(terms), [times / length for times in terms.values()]
 
     toxic = F.col("label") == 1
-    return (map_texts(texts, lambda: lambda batch: list(shares(batch)), "terms array<struct<term: string, share: double>>")
-            .select("label", F.inline("terms")).groupBy("term").agg(
+    return (map_texts(texts, lambda: lambda batch: list(shares(batch)), "term array<string>, share array<double>")
+            .select("label", F.inline(F.arrays_zip("term", "share"))).groupBy("term").agg(
                 F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("harmless"),
                 F.sum(F.when(toxic, F.col("share")).otherwise(0.0)).alias("toxic_share"),
                 F.sum(F.when(toxic, 0.0).otherwise(F.col("share"))).alias("harmless_share")))
