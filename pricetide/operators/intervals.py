@@ -50,16 +50,24 @@ def last_live_day(end: Column) -> Column:
     return F.to_date(end)
 
 
+def midnight(day) -> Column:
+    """Start of ``day``. Written as text: a Python datetime would be shifted to the
+    session's time zone."""
+    return F.lit(f"{as_date(day)} 00:00:00").cast("timestamp_ntz")
+
+
 def with_live_bounds(history: DataFrame, start=DEFAULT_START, end=None,
                      from_col: str = "effective_from", to_col: str = "effective_to") -> DataFrame:
     """Add ``lo``/``hi``: the first and last live day clipped to [start, end];
-    rows live on no day of that range are dropped."""
-    first = F.lit(as_date(start))
-    last = F.lit(as_date(end) if end is not None else calendar_end(DEFAULT_AS_OF))
+    rows live on no day of that range are dropped, by plain comparisons that let
+    Parquet skip versions of other times."""
+    end = as_date(end) if end is not None else calendar_end(DEFAULT_AS_OF)
+    first, last = F.lit(as_date(start)), F.lit(end)
     lo = F.greatest(first_live_day(F.col(from_col)), first)
     hi = F.least(F.coalesce(last_live_day(F.col(to_col)), last), last)
     return (history
-            .where(F.col(from_col).isNotNull())
+            .where(F.col(from_col) < midnight(end))
+            .where(F.col(to_col).isNull() | (F.col(to_col) >= midnight(start)))
             .withColumn("lo", lo)
             .withColumn("hi", hi)
             .where(F.col("lo") <= F.col("hi")))
@@ -98,11 +106,9 @@ def live_on(history: DataFrame, day, start=DEFAULT_START,
     d = as_date(day)
     if d < as_date(start):
         return history.limit(0)
-    # Written as text: a Python datetime would be shifted to the session's time zone.
-    midnight = F.lit(f"{d} 00:00:00").cast("timestamp_ntz")
     return history.where(
-        (F.col(from_col) < midnight)
-        & (F.col(to_col).isNull() | (F.col(to_col) >= midnight))
+        (F.col(from_col) < midnight(d))
+        & (F.col(to_col).isNull() | (F.col(to_col) >= midnight(d)))
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricetide.operators.intervals import as_date
+from pricetide.operators.intervals import calendar_end, midnight
 
 TERMS = ["store_id", "product_id", "currency", "unit", "price"]
 OPEN = dt.datetime.max
@@ -171,8 +171,8 @@ def promotion_alerts(history: DataFrame, max_days: int = 60) -> DataFrame:
 
 def alerts_as_of(alerts: DataFrame, as_of) -> DataFrame:
     """The alerts opened by the end of the day ``as_of``; those that end later are still running."""
-    midnight = F.lit(f"{as_date(as_of) + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
-    ended = F.col("ends_at") < midnight
-    return (alerts.where(F.col("starts_at") < midnight)
+    until = midnight(calendar_end(as_of))
+    ended = F.col("ends_at") < until
+    return (alerts.where(F.col("starts_at") < until)
             .withColumn("outcome", F.when(ended, F.col("outcome")).otherwise("running"))
             .withColumn("ends_at", F.when(ended, F.col("ends_at"))))

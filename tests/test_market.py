@@ -176,6 +176,28 @@ def observation(schema, **values):
     return tuple(values.get(name) for name in schema.names)
 
 
+def test_monthly_food_prices(spark):
+    """Parsed labels, and each price beside the one before it, over a month without a price."""
+    food = [observation(FOOD_PRICE_OBSERVATIONS, REF_DATE=month, GEO=geo, Products=label, UOM=uom, VALUE=price, DGUID="d")
+            for month, geo, label, uom, price in [
+                ("2020-01", "Ontario", "Butter, 454 grams", "Dollars", D("3.00")),
+                ("2020-02", "Ontario", "Butter, 454 grams", "Dollars", D("3.305")),
+                ("2020-03", "Ontario", "Butter, 454 grams", "Dollars", None),
+                ("2020-04", "Ontario", "Butter, 454 grams", "Cents", D("3.00")),
+                ("2020-02", "Canada", "Milk, 2%, 4 litres", "Dollars", D("5.00")),
+                ("2020-02", "Canada", "Flour", None, D("4.00"))]]
+    got = monthly.food_prices_monthly(spark.createDataFrame(food, FOOD_PRICE_OBSERVATIONS)).collect()
+    names = ["calendar_date", "region_code", "product_name", "amount", "unit", "currency", "price", "previous_price", "price_chng"]
+    found = {(row["r_product_name"], row["calendar_date"].month): tuple(row[name] for name in names[1:]) for row in got}
+    assert found == {
+        ("Butter, 454 grams", 1): ("ON", "butter", D(454), "g", "CAD", D("3.00"), None, None),
+        ("Butter, 454 grams", 2): ("ON", "butter", D(454), "g", "CAD", D("3.31"), D("3.00"), D("0.1017")),
+        ("Butter, 454 grams", 3): ("ON", "butter", D(454), "g", "CAD", None, D("3.31"), None),
+        ("Butter, 454 grams", 4): ("ON", "butter", D(454), "g", "Unk", D("3.00"), None, None),
+        ("Milk, 2%, 4 litres", 2): (None, "milk, 2%", D(2), "L", "CAD", D("5.00"), None, None),
+        ("Flour", 2): (None, None, D(1), "Unknown", "Unk", D("4.00"), None, None)}
+
+
 def test_real_food_prices(spark):
     cpi = [observation(CPI_OBSERVATIONS, REF_DATE=month, GEO=geo, PRODUCT_GROUP="All-items", VALUE=value) for month, geo, value in [
         ("2020-01", "Canada", D(100)), ("2020-02", "Canada", D(110)), ("2024-01", "Canada", D(210)),

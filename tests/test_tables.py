@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from pricetide.operators.intervals import live_on
+from pricetide.operators.intervals import expand_to_days, live_on
 from pricetide.plans import jobs, stores
 from pricetide.sources import sinks
 from pricetide.streaming import jobs as streams
@@ -107,6 +107,27 @@ def test_latest_metrics_read_one_month(spark, small):
     assert density == {row["id"]: row["product_listings"] for row in jobs.fct_census_division(spark, small).collect()}
 
 
+def test_refresh_skips_versions_of_other_times(spark, small):
+    """Both dates are compared where the files are read, and the result is that of all days."""
+    history = spark.read.parquet(f"{small}/product_listings_history.parquet")
+    days = expand_to_days(history, "2024-12-01", "2024-12-07")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "LessThan(effective_from" in pushed and "GreaterThanOrEqual(effective_to" in pushed
+    every = expand_to_days(history).where("calendar_date BETWEEN '2024-12-01' AND '2024-12-07'")
+    assert days.count() == every.count() > 0
+
+
+def test_stream_without_versions_gives_an_empty_table(spark, small, tmp_path):
+    for name in ("stores", "census_divisions", "product_listings_history"):
+        table = spark.read.parquet(f"{small}/{name}.parquet")
+        (table.limit(0) if name[0] == "p" else table).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = streams.stream_product_metrics(spark, str(tmp_path))
+    assert got.columns == jobs.product_timeseries_metrics(spark, small).columns and got.isEmpty()
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Toronto"])
 def test_midnight_is_that_of_the_day(spark, zone):
     rows = [(1, dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 31, 21)), (2, dt.datetime(2024, 12, 1), None)]
