@@ -29,7 +29,7 @@ from pricetide.session import cut_lineage
 CAPACITY = 2048
 #: Distinct words that a worker remembers before it starts afresh, and their characters
 #: at most. Longer ones, as in scripts without spaces, are not remembered.
-TABLE_WORDS, WORD_CHARACTERS = 1_000_000, 64
+TABLE_WORDS, WORD_CHARACTERS = 200_000, 64
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 100_000
 #: Marks between a Latin letter and white space, which are tokens of their own (not after

@@ -9,7 +9,7 @@ import xxhash
 
 WORD = re.compile(r"\w+")
 #: Distinct words that a worker remembers before it starts afresh, and their characters at most.
-TABLE_WORDS, WORD_CHARACTERS = 500_000, 64
+TABLE_WORDS, WORD_CHARACTERS = 250_000, 64
 
 
 class WordHashes(dict):
