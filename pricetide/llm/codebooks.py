@@ -66,7 +66,8 @@ class Codebook:
             while len(rows):
                 left, right = self.within(parts[rows], radius)
                 apart = np.full((len(rows), len(self.entries)), np.iinfo(np.int64).max)
-                apart[left, right] = np.square(parts[rows][left] - self.entries[right]).sum(axis=1)
+                apart[left, right] = sum(np.square(values[left] - line[right]) for values, line in zip(
+                    np.ascontiguousarray(parts[rows].T), np.ascontiguousarray(self.entries.T)))
                 entry[rows], error[rows] = apart.argmin(axis=1), apart.min(axis=1)
                 reached = np.where(np.isin(np.arange(len(rows)), left), np.sqrt(error[rows]).astype(np.int64) + 1,
                                    2 * radius + 1)
