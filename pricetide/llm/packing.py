@@ -11,7 +11,6 @@ pieces of that length.
 
 from __future__ import annotations
 
-import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, pre_tokenizers
 
-from pricetide.llm.texts import map_texts, read_table, tokenizer_file
+from pricetide.llm.texts import map_texts, read_table, remembered, tokenizer_file
 from pricetide.session import cut_lineage
 
 CAPACITY = 2048
@@ -59,12 +58,6 @@ class WordIds(dict):
         return found
 
 
-@functools.lru_cache(maxsize=1)
-def load(tokenizer: str) -> WordIds:
-    """One table for each worker process, kept from task to task."""
-    return WordIds(tokenizer)
-
-
 def token_ids(text: str, table: WordIds) -> bytes:
     words = MARKS.sub(r" \g<0>", text).replace("\n", " ").split(" ")
     return b"".join(map(table.__getitem__, words))
@@ -174,7 +167,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -
     end = np.array([0], "<u4").tobytes()
 
     def cut_all(texts: list[str]) -> list[tuple]:
-        table = load(tokenizer)
+        table = remembered(WordIds, tokenizer)
         return [([dict(zip(("piece", "start", "length", "ids_crc32"), part))
                   for part in cut(token_ids(text, table) + end, capacity)],) for text in texts]
 

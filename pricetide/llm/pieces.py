@@ -9,14 +9,13 @@ the stored ids by position.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import re
 
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.llm.texts import map_texts, read_table, tokenizer_file
+from pricetide.llm.texts import map_texts, read_table, remembered, tokenizer_file
 
 MARKER = "▁"
 #: Distinct marked words that a worker remembers before it starts afresh, and their
@@ -82,12 +81,6 @@ def words_are_separate(model: sentencepiece.SentencePieceProcessor) -> bool:
     return not crossing and model.decode(model.encode(probe)) == probe
 
 
-@functools.lru_cache(maxsize=1)
-def load(model: bytes) -> WordTable:
-    """One table for each worker process, kept from task to task."""
-    return WordTable(model)
-
-
 def marked_words(text: str) -> list[str]:
     """The words of a text, each without the one space that is its marker;
     further spaces stay in front of the word that follows them."""
@@ -104,7 +97,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     A null or empty text has no ids and decodes to an empty text.
     """
-    return map_texts(docs, lambda: load(model).encode, "n_tokens long, ids string, decoded string")
+    return map_texts(docs, lambda: remembered(WordTable, model).encode, "n_tokens long, ids string, decoded string")
 
 
 def sha256(text: str) -> str:
@@ -117,7 +110,7 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
     def digests(texts: list[str]) -> list[tuple[int, str, str]]:
         return [(count, sha256(ids), sha256(decoded))
-                for count, ids, decoded in load(model).encode(texts)]
+                for count, ids, decoded in remembered(WordTable, model).encode(texts)]
 
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return map_texts(docs, lambda: digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

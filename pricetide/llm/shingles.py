@@ -7,6 +7,8 @@ import re
 import numpy as np
 import xxhash
 
+from pricetide.llm.texts import remembered
+
 WORD = re.compile(r"\w+")
 #: Distinct words that a worker remembers before it starts afresh, and their characters at most.
 TABLE_WORDS, WORD_CHARACTERS = 250_000, 64
@@ -24,9 +26,6 @@ class WordHashes(dict):
         return value
 
 
-HASHES = WordHashes()
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly (the finalizer of SplitMix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -41,7 +40,7 @@ def shingles(text: str, width: int = 5) -> np.ndarray:
     words = WORD.findall(text.lower())
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(remembered(WordHashes).__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+@functools.lru_cache(maxsize=1)
+def remembered(make: Callable[..., Any], *given: Any) -> Any:
+    """``make(*given)``, which a worker process keeps from task to task until it
+    needs another. So a worker that serves several jobs holds one table, not all."""
+    return make(*given)
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[list[str]], list[tuple]]], schema: str,
               column: str = "text") -> DataFrame:
     """``df`` with the text ``column`` replaced by the columns of ``schema``.
