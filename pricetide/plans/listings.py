@@ -74,13 +74,13 @@ def listing_turnover_daily(history: DataFrame, start=DEFAULT_START, as_of=DEFAUL
     rows = history.select("listing_id", "store_id", "product_id", "currency", "unit", "price",
                           "effective_from", "effective_to", "extracted_at").distinct()
 
-    def per_day(col: str, out: str) -> DataFrame:
-        day = F.to_date(F.col(col))
-        return (rows.where(day.between(first, last)).groupBy(day.alias("calendar_date"))
-                .agg(F.count(F.lit(1)).alias(out)))
-    days = calendar(spark, start, as_of)
-    return (days.join(per_day("effective_from", "starts"), "calendar_date", "left")
-            .join(per_day("effective_to", "ends"), "calendar_date", "left")
+    def event(col: str, starts: int, ends: int) -> Column:
+        return F.struct(F.to_date(F.col(col)).alias("calendar_date"), F.lit(starts).alias("starts"),
+                        F.lit(ends).alias("ends"))
+    per_day = (rows.select(F.inline(F.array(event("effective_from", 1, 0), event("effective_to", 0, 1))))
+               .where(F.col("calendar_date").between(first, last))
+               .groupBy("calendar_date").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+    return (calendar(spark, start, as_of).join(per_day, "calendar_date", "left")
             .select("calendar_date", F.coalesce("starts", F.lit(0)).cast("long").alias("starts"),
                     F.coalesce("ends", F.lit(0)).cast("long").alias("ends")))
 
@@ -136,7 +136,7 @@ def price_outlier_flags(history: DataFrame, factor: int = 10) -> DataFrame:
     """Versions priced above factor x or below 1/factor of their group's lower median."""
     keys = ["product_id", "currency", "unit"]
     rows = history.distinct().where(F.col("price") > 0)
-    medians = broadcast_if_small(lower_medians(rows, keys, "price")).alias("m")
+    medians = lower_medians(rows, keys, "price").alias("m")
     r = rows.alias("r")
     joined = r.join(medians, [F.col(f"r.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys])
     price, median = F.col("r.price"), F.col("m.median_price")

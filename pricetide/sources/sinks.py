@@ -27,8 +27,10 @@ def write_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str, .
 
     The content is written to a fresh version folder below the layer's location.
     Only when that has succeeded and a table over it stands does that table take
-    the place of the old one, so a failed run leaves the previous table as it
-    was. ``built`` notes what the content was made from; see ``built_from``.
+    the place of the old one, so a failed write leaves the previous table as it
+    was. A run stopped between the last two statements, the drop and the rename,
+    leaves the content under the fresh name; running it again mends that.
+    ``built`` notes what the content was made from; see ``built_from``.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
