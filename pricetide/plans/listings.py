@@ -15,9 +15,13 @@ from pricetide.operators.intervals import (
     calendar,
     calendar_end,
     active_per_day,
+    aggregate_days,
     expand_dealt_days,
+    expand_months,
     expand_to_days,
+    has_day,
     live_on,
+    unseen_days,
     with_live_bounds,
 )
 from pricetide.plans.sql_common import END, START, ratio_sql
@@ -148,13 +152,14 @@ def price_outlier_flags(history: DataFrame, factor: int = 10) -> DataFrame:
 def product_price_spread(history: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily lowest and highest price and number of stores per product, nationally."""
     item = ["product_id", "currency", "unit"]
-    days = expand_dealt_days(history.select("store_id", *item, "price", "effective_from", "effective_to"),
-                             item, start, calendar_end(as_of))
-    keys = ["calendar_month", "calendar_date", *item]
-    per_store = days.groupBy(*keys, "store_id").agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"))
-    return per_store.groupBy(*keys).agg(
-        F.min("_lo").alias("min_price"), F.max("_hi").alias("max_price"),
-        F.count(F.lit(1)).alias("stores")).drop("calendar_month")
+    months = expand_months(history.select("store_id", *item, "price", "effective_from", "effective_to"),
+                           item, start, calendar_end(as_of))
+    # On each day a store counts once, by the first of its versions that has the day.
+    counted = months.withColumn("new", unseen_days([*item, "store_id"], "days"))
+    return aggregate_days(counted, item, {
+        "min_price": lambda day: F.min(F.when(has_day("days", day), F.col("price"))),
+        "max_price": lambda day: F.max(F.when(has_day("days", day), F.col("price"))),
+        "stores": lambda day: F.count_if(has_day("new", day))})
 
 
 # Packing of (price, store id) into one decimal whose order is theirs, so the

@@ -113,6 +113,12 @@ def test_days_grouped_where_they_are(spark, sf001):
     same(listings.cheapest_listing_per_division(rows, dim), plain)
 
 
+def test_price_spread_makes_no_listing_days(spark, sf001):
+    """Versions are only split into months, however many days they last."""
+    spread = listings.product_price_spread(spark.read.parquet(f"{sf001}/product_listings_history.parquet"))
+    assert spread._jdf.queryExecution().optimizedPlan().toString().count("explode(sequence(") == 1
+
+
 def test_revisions(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/product_listings_history.parquet")
     midnight = rows.limit(50).withColumn("extracted_at", F.expr("timestamp_ntz'2024-06-03 00:00:00'"))
