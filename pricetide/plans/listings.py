@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from pricetide.operators.intervals import (
     calendar_end,
     active_per_day,
     aggregate_days,
-    expand_dealt_days,
     expand_months,
     expand_to_days,
     has_day,
@@ -162,26 +159,6 @@ def product_price_spread(history: DataFrame, start=DEFAULT_START, as_of=DEFAULT_
         "stores": lambda day: F.count_if(has_day("new", day))})
 
 
-# Packing of (price, store id) into one decimal whose order is theirs, so the
-# minimum stays a hash aggregate (a minimum over a struct falls back to sorting).
-_PACK = Decimal(10 ** 20)
-_ID_OFFSET = Decimal(2 ** 63)
-
-
-def _pack(price: Column, store_id: Column) -> Column:
-    cents = (price * F.lit(10 ** 6)).cast("decimal(19,0)")
-    sid = store_id.cast("decimal(20,0)") + F.lit(_ID_OFFSET).cast("decimal(20,0)")
-    return (cents * F.lit(_PACK).cast("decimal(21,0)") + sid).cast("decimal(38,0)")
-
-
-def _unpack(key: Column) -> tuple[Column, Column]:
-    sid = F.pmod(key, F.lit(_PACK).cast("decimal(21,0)"))
-    cents = ((key - sid) / F.lit(_PACK).cast("decimal(21,0)")).cast("decimal(19,0)")
-    price = (cents * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
-    store = (sid - F.lit(_ID_OFFSET).cast("decimal(20,0)")).cast("long")
-    return price, store
-
-
 def cheapest_listing_per_division(history: DataFrame, dim_store: DataFrame,
                                   start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lowest price per day, division, product, currency and unit, with the
@@ -191,13 +168,14 @@ def cheapest_listing_per_division(history: DataFrame, dim_store: DataFrame,
     priced = history.where(F.col("price").isNotNull())
     located = priced.join(pairs, priced["store_id"] == pairs["id"]).drop("id")
     keys = ["census_division_id", "product_id", "currency", "unit"]
-    days = expand_dealt_days(located.select(*keys, _pack(F.col("price"), F.col("store_id")).alias("_key"),
-                                            "effective_from", "effective_to"),
-                             keys, start, calendar_end(as_of))
-    best = days.groupBy("calendar_month", "calendar_date", *keys).agg(F.min("_key").alias("_key"))
-    price, store = _unpack(F.col("_key"))
-    return best.select("calendar_date", "census_division_id", "product_id", "currency", "unit",
-                       price.alias("min_price"), store.alias("store_id"))
+    months = expand_months(located.select(*keys, "price", "store_id", "effective_from", "effective_to"),
+                           keys, start, calendar_end(as_of))
+    # By price and store, the first version that has a day is its cheapest.
+    best = months.withColumn("days", unseen_days(keys, "price", "store_id")).where("days <> 0")
+    day = F.explode(F.expr("filter(sequence(1, 31), day -> shiftright(days, day) & 1 = 1)"))
+    return best.withColumn("day", day).select(
+        F.expr("date_add(calendar_month, day - 1)").alias("calendar_date"), "census_division_id", "product_id",
+        "currency", "unit", F.col("price").alias("min_price"), "store_id")
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,

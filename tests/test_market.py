@@ -119,6 +119,14 @@ def test_price_spread_makes_no_listing_days(spark, sf001):
     assert spread._jdf.queryExecution().optimizedPlan().toString().count("explode(sequence(") == 1
 
 
+def test_cheapest_listing_makes_no_listing_days(spark, sf001):
+    """Only the days on which a version is the cheapest become rows."""
+    dim = spark.createDataFrame([(1, "d1")], "id long, census_division_id string")
+    best = listings.cheapest_listing_per_division(
+        spark.read.parquet(f"{sf001}/product_listings_history.parquet"), dim)
+    assert best._jdf.queryExecution().optimizedPlan().toString().count("explode(sequence(") == 1
+
+
 def test_revisions(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/product_listings_history.parquet")
     midnight = rows.limit(50).withColumn("extracted_at", F.expr("timestamp_ntz'2024-06-03 00:00:00'"))
