@@ -127,6 +127,12 @@ def test_cheapest_listing_makes_no_listing_days(spark, sf001):
     assert best._jdf.queryExecution().optimizedPlan().toString().count("explode(sequence(") == 1
 
 
+def test_regional_gap_sends_no_prices_to_the_driver(spark, sf001):
+    gap = monthly.food_price_regional_gap(spark.read.parquet(f"{sf001}/food_price_observations.parquet"))
+    assert gap.count() > 0
+    assert "Broadcast" not in gap._jdf.queryExecution().executedPlan().toString()
+
+
 def test_revisions(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/product_listings_history.parquet")
     midnight = rows.limit(50).withColumn("extracted_at", F.expr("timestamp_ntz'2024-06-03 00:00:00'"))
