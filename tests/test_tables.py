@@ -169,3 +169,15 @@ def test_built_from_needs_every_note(spark):
     table = sinks.write_table(spark.range(3), "staging", "noted", built={"source": "a'b", "as_of": "1"})
     assert sinks.built_from(spark, table, {"source": "a'b", "as_of": "1"})
     assert not sinks.built_from(spark, table, {"source": "a'b", "as_of": "2"})
+
+
+def test_stored_hashes_take_half_their_length(spark):
+    """A hash in hexadecimal takes about half its length on disk, and the session keeps its settings."""
+    rows = spark.range(200_000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("key"),
+                                                        (F.col("id") % 3).alias("part"))
+    table = sinks.write_table(rows, "staging", "compact", ("part",))
+    files = spark.table(table).inputFiles()
+    assert len(files) == 3
+    assert sum(os.path.getsize(file.removeprefix("file:").replace("///", "/")) for file in files) < 26 * 200_000
+    same(spark.table(table), rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
