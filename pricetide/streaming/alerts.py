@@ -1,9 +1,9 @@
 """Price-cut alerts from a stream of listing versions.
 
-Spark keeps the versions of every listing as keyed state. When more arrive, the
-listing's timeline is rebuilt and its alerts are compared with those told before; only
-differences are written, to a log folder of the micro-batch that a replay replaces. A
-late version thereby corrects or takes back alerts, whenever it comes.
+Every micro-batch is added to a log of versions. The timelines of the listings that it
+touches are then rebuilt from that log, and their alerts are compared with those told
+before; only differences are written, to a log folder of the micro-batch that a replay
+replaces. A late version thereby corrects or takes back alerts, whenever it comes.
 
 An alert is stored with the end that it has by what is known at the time: its offer's
 end, or the day from which the low price counts as normal. So no timer has to fire when
@@ -12,90 +12,39 @@ that day passes, and a listing without news costs nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricetide.operators.intervals import DEFAULT_AS_OF
-from pricetide.plans.history import OPEN, alerts_as_of, in_force, joined, price_alerts
+from pricetide.plans.history import ALERT_COLUMNS, alerts_as_of, promotion_alerts
+from pricetide.session import cut_lineage
+from pricetide.sources.schemas import SOURCES
 from pricetide.streaming.jobs import read_log, run_available, source_stream, stream_root, write_batch
 
-EPOCH = dt.datetime(1970, 1, 1)
-#: A version in the state: its start, load time and end in microseconds since 1970, price in
-#: millionths, currency, unit, store and product. As text, because null numbers would lose digits.
-STATE = "versions array<array<string>>"
 #: ``told``: the alert stands; false takes back one that was told before.
-CHANGES = ("listing_id long, store_id long, product_id long, currency string, unit string, starts long, "
-           "regular long, sale long, ends long, outcome string, told boolean")
-
-
-def micros(column: str) -> Column:
-    """A zone-free time as a number; ``timestampdiff`` would go through the session's time zone."""
-    return F.expr(f"((unix_date(date({column})) * 24L + hour({column})) * 60 + minute({column})) * 60000000"
-                  f" + cast(extract(SECOND FROM {column}) * 1000000 AS bigint)")
-
-
-def from_micros(column: str) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, {column}, TIMESTAMP_NTZ'1970-01-01')")
-
-
-def to_time(value: int | None) -> dt.datetime:
-    return OPEN if value is None else EPOCH + dt.timedelta(microseconds=value)
-
+CHANGES = f"listing_id long, {ALERT_COLUMNS}, told boolean"
 
-def to_micros(value: dt.datetime) -> int:
-    return (value - EPOCH) // dt.timedelta(microseconds=1)
 
+def standing_alerts(told: DataFrame) -> DataFrame:
+    """The alerts that stand after all changes in the log ``told``."""
+    latest = told.groupBy("listing_id", "starts_at").agg(F.max_by(F.struct(*told.columns), "batch_id").alias("last"))
+    return latest.select("last.*").where("told").drop("told", "batch_id")
 
-def precedence(version: tuple) -> tuple:
-    """Sorts versions by what decides between them: null is least, but an open end is last."""
-    starts, loaded, ends, *terms = version
-    return starts, loaded, (ends is None, ends), *((term is not None, term) for term in terms)
 
-
-def alerts_of(versions: set[tuple], longest: dt.timedelta) -> set[tuple]:
-    """All alerts of one listing."""
-    number = lambda text: None if text is None else int(text)
-    parsed = [(*map(number, version[:4]), *version[4:6], *map(number, version[6:])) for version in versions]
-    stretches = in_force((to_time(starts), to_time(ends), (store, product, currency, unit, price))
-                         for starts, _, ends, price, currency, unit, store, product in sorted(parsed, key=precedence))
-    return {(*item, to_micros(start), regular, sale, to_micros(end), outcome)
-            for *item, start, regular, sale, end, outcome in price_alerts(joined(stretches), longest)}
-
-
-def alert_changes(history: DataFrame, max_days: int) -> DataFrame:
-    """A stream of alerts that are new or changed, and of those taken back."""
-    longest = dt.timedelta(days=max_days)
-    usable = F.col("effective_from").isNotNull() & (
-        F.col("effective_to").isNull() | (F.col("effective_to") > F.col("effective_from")))
-    versions = history.where(usable).select(
-        "listing_id", F.array(*[column.cast("string") for column in (
-            micros("effective_from"), micros("extracted_at"), micros("effective_to"),
-            (F.col("price") * 1_000_000).cast("long"), F.col("currency"), F.col("unit"), F.col("store_id"),
-            F.col("product_id"))]).alias("version"))
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = set(map(tuple, state.get[0])) if state.exists else set()
-        arrived = {tuple(version) for frame in frames for version in frame["version"]}
-        if arrived <= known:
-            return
-        before, after = alerts_of(known, longest), alerts_of(known | arrived, longest)
-        state.update(([list(version) for version in known | arrived],))
-        starts = {alert[4] for alert in after}
-        changes = [(*alert, True) for alert in after - before]
-        changes += [(*alert, False) for alert in before - after if alert[4] not in starts]
-        if changes:
-            names = [field.split()[0] for field in CHANGES.split(", ")]
-            yield pd.DataFrame([(key[0], *change) for change in changes], columns=names).astype(
-                {"store_id": "Int64", "product_id": "Int64"})
-
-    return versions.groupBy("listing_id").applyInPandasWithState(
-        update, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+def alert_changes(spark: SparkSession, number: int, versions: str, log: str, max_days: int) -> DataFrame:
+    """The alerts that are new or changed by batch ``number`` of the log ``versions``, and those
+    taken back, against the alerts that earlier batches wrote to ``log``."""
+    seen = read_log(spark, versions, SOURCES["product_listings_history"])
+    if number == 0:
+        return promotion_alerts(seen.where("batch_id = 0"), max_days).withColumn("told", F.lit(True))
+    touched = seen.where(F.col("batch_id") == number).select("listing_id").distinct()
+    history = seen.where(F.col("batch_id") <= number).join(touched, "listing_id", "left_semi")
+    after = cut_lineage(promotion_alerts(history, max_days))
+    earlier = read_log(spark, log, T.StructType.fromDDL(CHANGES)).where(F.col("batch_id") < number)
+    before = standing_alerts(earlier.join(touched, "listing_id", "left_semi"))
+    gone = before.join(after, ["listing_id", "starts_at"], "left_anti")
+    return after.subtract(before).withColumn("told", F.lit(True)).unionByName(gone.withColumn("told", F.lit(False)))
 
 
 def stream_promotion_alerts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_days: int = 60,
@@ -105,15 +54,12 @@ def stream_promotion_alerts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
 
     Returns the alerts opened by ``as_of`` with their outcome by then.
     """
-    root = stream_root(spark, f"promotion_alerts_{max_days}", folder)
-    log = f"{root}/log"
-    changes = alert_changes(source_stream(spark, folder, "product_listings_history", files_per_batch), max_days)
-    run_available(changes.writeStream.foreachBatch(lambda batch, number: write_batch(batch, number, log)), root)
-    told = read_log(spark, log, T.StructType.fromDDL(CHANGES))
-    latest = told.groupBy("listing_id", "starts").agg(F.max_by(F.struct(*told.columns), "batch_id").alias("last"))
-    price = lambda name: (F.col(name).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
-    alerts = latest.select("last.*").where("told").select(
-        "listing_id", "store_id", "product_id", "currency", "unit", from_micros("starts").alias("starts_at"),
-        price("regular").alias("regular_price"), price("sale").alias("sale_price"),
-        from_micros("ends").alias("ends_at"), "outcome")
-    return alerts_as_of(alerts, as_of)
+    root = stream_root(spark, f"price_cut_alerts_{max_days}", folder)
+    versions, log = f"{root}/versions", f"{root}/log"
+
+    def handle(batch: DataFrame, number: int) -> None:
+        write_batch(batch, number, versions)
+        write_batch(alert_changes(spark, number, versions, log, max_days), number, log)
+
+    run_available(source_stream(spark, folder, "product_listings_history", files_per_batch).writeStream.foreachBatch(handle), root)
+    return alerts_as_of(standing_alerts(read_log(spark, log, T.StructType.fromDDL(CHANGES))), as_of)

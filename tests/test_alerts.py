@@ -2,6 +2,7 @@
 what is in force. The listings are invented."""
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal as D
 
@@ -9,7 +10,8 @@ import pytest
 from test_market import at, made_up, plain_stretches
 
 from pricetide.plans import history
-from pricetide.streaming.alerts import stream_promotion_alerts
+from pricetide.streaming.alerts import alert_changes, stream_promotion_alerts
+from pricetide.streaming.jobs import stream_root, write_batch
 
 LAST = at(30)
 
@@ -63,6 +65,21 @@ def test_alerts_follow_the_stream(spark, made_up, tmp_path):
     assert rows_of(stream_promotion_alerts(spark, folder, at(29), 5)) == want
 
 
+def test_alerts_of_a_repeated_batch(spark, made_up, tmp_path):
+    """A batch that is handled again after a stop gives the same changes, and the stream keeps no state of its own."""
+    _, table = made_up
+    versions, log = f"{tmp_path}/versions", f"{tmp_path}/log"
+    for number, part in enumerate(table.randomSplit([0.5, 0.5], seed=4)):
+        write_batch(part, number, versions)
+        told = rows_of(alert_changes(spark, number, versions, log, 5))
+        write_batch(alert_changes(spark, number, versions, log, 5), number, log)
+        assert rows_of(alert_changes(spark, number, versions, log, 5)) == told and told
+    table.coalesce(1).write.parquet(f"{tmp_path}/product_listings_history.parquet")
+    stream_promotion_alerts(spark, str(tmp_path), at(29), 5)
+    checkpoint = f"{stream_root(spark, 'price_cut_alerts_5', str(tmp_path))}/checkpoint"
+    assert "offsets" in os.listdir(checkpoint) and "state" not in os.listdir(checkpoint)
+
+
 def test_outcomes():
     """Each way in which an alert ends, with ends at the same instant."""
     def told(*prices, days=10, gap=None):
