@@ -113,6 +113,16 @@ def price_alerts(stretches: Iterable[Stretch], longest: dt.timedelta) -> Iterato
         item, price, until = next_item, next_price, end
 
 
+def plain_values(column: pa.Array) -> list:
+    """The Python values of a column. Times are made in bulk, and each other value once for
+    all its rows, which takes far less time than making them row by row."""
+    if pa.types.is_timestamp(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    coded = column.dictionary_encode(null_encoding="encode")
+    values = coded.dictionary.to_pylist()
+    return [values[place] for place in coded.indices.to_numpy().tolist()]
+
+
 def each_listing(history: DataFrame, work: Callable[[Iterator[Stretch]], Iterator[tuple]],
                  schema: str) -> DataFrame:
     """``work`` over every listing's stretches in force; its tuples follow the
@@ -126,10 +136,10 @@ def each_listing(history: DataFrame, work: Callable[[Iterator[Stretch]], Iterato
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for batch in batches for row in zip(*map(plain_values, batch.columns)))
         made = ((listing, *result) for listing, group in groupby(rows, itemgetter(0))
                 for result in work(joined(in_force(
-                    (start, end or OPEN, tuple(terms)) for _, start, end, *terms in group))))
+                    (row[1], row[2] or OPEN, row[3:]) for row in group))))
         for part in batched(made, OUTPUT_ROWS):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, field.type) for values, field in zip(zip(*part), target)], schema=target)

@@ -4,11 +4,23 @@ same invented listings."""
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
 from test_market import at, made_up, plain_stretches
 
-from pricetide.plans import leadership, survival
+from pricetide.plans import history, leadership, survival
+
+
+def test_columns_are_read_in_bulk():
+    """Values equal those read row by row, and rows with equal prices share one object."""
+    prices = pa.array([D("1.5"), None, D("1.5")], pa.decimal128(18, 6))
+    times = pa.array([at(1), None, dt.datetime.max], pa.timestamp("us"))
+    for column in (prices, times, pa.array([None, 2**60 + 1]), pa.array(["kg", None]), pa.array([None], pa.string())):
+        assert history.plain_values(column) == column.to_pylist()
+    first, _, last = history.plain_values(prices)
+    assert first is last
 
 
 def test_price_durations(made_up):
@@ -69,7 +81,8 @@ def test_price_leadership(spark, made_up, days, scale, monkeypatch):
     got = leadership.price_leadership(
         table, spark.createDataFrame([(store, place) for store in places for place in places[store]] * 2,
                                      "id long, census_division_id string"),
-        spark.createDataFrame(list(owners.items()), "id long, owner string"), days).collect()
+        spark.createDataFrame(list(owners.items()), "id long, owner string"), days)
+    got = got.collect()
     assert {(row["leader"], row["follower"]): (row["changes"], row["followed"]) for row in got} == {
         pair: (changes[pair], followed[pair]) for pair in changes} and len(got) == 12
     assert all(row["follow_share"] == row["followed"] / row["changes"] for row in got) and any(followed.values())
