@@ -55,21 +55,13 @@ def listing_price_index(history: DataFrame, dim_store: DataFrame, start=DEFAULT_
     """Monthly chained Jevons index of listed prices per province code
     (NULL and 'Unknown' are groups of their own)."""
     means = monthly_mean_prices(history, dim_store, start, as_of).where(F.col("mean_price") > 0)
-    before = means.select(F.col("region_code").alias("_r"), F.add_months("month", 1).alias("_m"),
-                          *[F.col(k).alias(f"_{k}") for k in ITEM], F.col("mean_price").alias("_prev"))
-    same = (F.col("region_code").eqNullSafe(F.col("_r")) & (F.col("month") == F.col("_m"))
-            & (F.col("product_id") == F.col("_product_id"))
-            & F.col("currency").eqNullSafe(F.col("_currency")) & F.col("unit").eqNullSafe(F.col("_unit")))
-    relatives = means.join(before, same).select(
-        "region_code", "month", F.log(F.col("mean_price") / F.col("_prev")).alias("_log_rel"))
-    changes = relatives.groupBy(F.col("region_code").alias("_r"), F.col("month").alias("_m")).agg(
-        F.count(F.lit(1)).alias("items"), F.avg("_log_rel").alias("_log_change"))
-    months = means.select("region_code", "month").distinct()
+    before = Window.partitionBy("region_code", *ITEM).orderBy("month")
+    follows = (F.lag("month").over(before) == F.add_months("month", -1)) & F.col("product_id").isNotNull()
+    previous = F.when(follows, F.lag("mean_price").over(before))
+    relatives = means.select("region_code", "month", F.log(F.col("mean_price") / previous).alias("_log_rel"))
+    chained = relatives.groupBy("region_code", "month").agg(
+        F.count("_log_rel").alias("items"), F.avg("_log_rel").alias("_log_change"))
     w = Window.partitionBy("region_code").orderBy("month")
-    chained = (months.join(changes, F.col("region_code").eqNullSafe(F.col("_r"))
-                           & (F.col("month") == F.col("_m")), "left")
-               .select("region_code", "month",
-                       F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("items"), "_log_change"))
     return chained.select(
         "region_code", F.col("month").alias("calendar_month"), "items",
         (F.exp("_log_change") - 1).alias("monthly_change"),

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from test_market import at, made_up, plain_stretches
 
-from pricetide.plans import history, leadership, survival
+from pricetide.plans import history, indices, leadership, survival
+from pricetide.sources.schemas import LISTING_HISTORY
 
 
 def test_columns_are_read_in_bulk():
@@ -23,6 +24,18 @@ def test_columns_are_read_in_bulk():
     assert first is last
 
 
+def test_index_chains_successive_months(spark):
+    """Made-up prices: a gap breaks the chain, a null currency is a currency, and no join is needed."""
+    prices = [("CAD", 1, 10), ("CAD", 2, 20), ("CAD", 4, 80), (None, 2, 3), (None, 3, 6)]
+    rows = [(1, 1, 7, currency, "kg", D(price), dt.datetime(2024, month, 2), dt.datetime(2024, month, 9), at(0))
+            for currency, month, price in prices]
+    places = spark.createDataFrame([(1, "ON", None)], "id long, region_code string, census_division_id string")
+    got = indices.listing_price_index(spark.createDataFrame(rows, LISTING_HISTORY), places)
+    assert [(row["calendar_month"].month, row["items"], row["index"]) for row in got.orderBy("calendar_month").collect()] == [
+        (1, 0, 100), (2, 1, pytest.approx(200)), (3, 1, pytest.approx(400)), (4, 0, pytest.approx(400))]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # With the stores.
+
+
 def test_price_durations(made_up):
     rows, table = made_up
     until, prices = at(12), []
