@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.plans.history import OPEN, TERMS, Stretch, each_listing
-from pricetide.session import cut_lineage
+from pricetide.session import broadcast_if_small, cut_lineage
 
 PRICES = ("listing_id long, store_id long, product_id long, currency string, unit string, "
           "starts_at timestamp_ntz, ends_at timestamp_ntz, direction int")
-MARKET = ["census_division_id", "product_id", "currency", "unit"]
+#: ``terms`` is the number of a census division, currency and unit.
+MARKET = ["terms", "product_id"]
 #: Days of a slice, at least.
 SLICE_DAYS = 28
 ORIGIN = "1970-01-01"
@@ -43,6 +44,11 @@ def price_directions(stretches: Iterable[Stretch]) -> Iterator[tuple]:
         before = end, item, price
 
 
+def numbered(values: DataFrame, name: str) -> DataFrame:
+    """The distinct rows of ``values``, each with a number of its own as ``name``."""
+    return cut_lineage(values.distinct().withColumn(name, F.monotonically_increasing_id()))
+
+
 def price_leadership(history: DataFrame, places: DataFrame, owners: DataFrame, days: int = 7) -> DataFrame:
     """One row for each pair of owners that met: ``changes``, the price changes of the
     leader in markets where the follower had a price, ``followed``, those that the
@@ -53,34 +59,41 @@ def price_leadership(history: DataFrame, places: DataFrame, owners: DataFrame, d
     """
     length = max(SLICE_DAYS, days)
     slice_of = lambda time: F.floor(F.datediff(time, F.lit(ORIGIN)) / length).cast("int")
-    stores = (places.where(F.col("census_division_id").isNotNull()).select("id", "census_division_id").distinct()
-              .join(owners, "id").withColumnRenamed("id", "store_id"))
-    # A null currency or unit is a value like any other, also where markets are joined.
-    prices = cut_lineage(each_listing(history, price_directions, PRICES).join(stores, "store_id").select(
-        F.struct(*MARKET).alias("market"), "owner", "starts_at", "ends_at", "direction"))
+    stores = cut_lineage(
+        places.where(F.col("census_division_id").isNotNull()).select("id", "census_division_id").distinct()
+        .join(owners.where(F.col("owner").isNotNull()).withColumnRenamed("owner", "name"), "id")
+        .withColumnRenamed("id", "store_id"))
+    # Markets and owners are numbered, because everything below is sorted by them. A null product, currency or
+    # unit is a value like any other.
+    names = numbered(stores.select("name"), "owner")
+    owned = broadcast_if_small(stores.join(names, "name").drop("name"))
+    found = cut_lineage(each_listing(history, price_directions, PRICES).join(owned, "store_id").select(
+        F.struct("census_division_id", "currency", "unit", F.col("product_id").isNull().alias("no_product")).alias("kind"),
+        F.coalesce("product_id", F.lit(0)).alias("product_id"), "owner", "starts_at", "ends_at", "direction"))
+    prices = found.join(broadcast_if_small(numbered(found.select("kind"), "terms")), "kind").drop("kind")
 
     bounds = F.explode(F.array(F.struct(F.col("starts_at").alias("time"), F.lit(1).alias("step")),
                                F.struct(F.col("ends_at").alias("time"), F.lit(-1).alias("step"))))
-    steps = (prices.select("market", "owner", bounds.alias("bound")).where("bound.time IS NOT NULL")
-             .groupBy("market", "owner", "bound.time").agg(F.sum("bound.step").alias("step"))
+    steps = (prices.select(*MARKET, "owner", bounds.alias("bound")).where("bound.time IS NOT NULL")
+             .groupBy(*MARKET, "owner", "bound.time").agg(F.sum("bound.step").alias("step"))
              .withColumn("slice", slice_of("time")))
     # Prices in force when a slice begins, up to the last slice in which anything happens.
     last = steps.agg(F.max("slice")).first()[0]
-    order = Window.partitionBy("market", "owner").orderBy("slice")
-    opening = (steps.groupBy("market", "owner", "slice").agg(F.sum("step").alias("step"))
+    order = Window.partitionBy(*MARKET, "owner").orderBy("slice")
+    opening = (steps.groupBy(*MARKET, "owner", "slice").agg(F.sum("step").alias("step"))
                .withColumn("step", F.sum("step").over(order))
                .withColumn("until", F.coalesce(F.lead("slice").over(order), F.lit(last)))
                .where("step > 0 AND until > slice")
                .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "until"))).drop("until"))
     present = steps.unionByName(opening, allowMissingColumns=True)
 
-    changes = (prices.where("direction <> 0").groupBy("market", "owner", F.col("starts_at").alias("time"), "direction")
+    changes = (prices.where("direction <> 0").groupBy(*MARKET, "owner", F.col("starts_at").alias("time"), "direction")
                .agg(F.count("*").alias("changes")))
     # A change also answers those shortly before it, in the slice that ends.
     answers = changes.drop("changes").withColumn("slice", F.explode(F.array_distinct(F.array(
         slice_of(F.date_sub("time", days)), slice_of("time")))))
     asked = (changes.withColumnRenamed("owner", "leader").withColumn("slice", slice_of("time"))
-             .join(present.select("market", "owner", "slice").distinct(), ["market", "slice"])
+             .join(present.select(*MARKET, "owner", "slice").distinct(), [*MARKET, "slice"])
              .where(F.col("leader") != F.col("owner")))
     every = (present.unionByName(answers, allowMissingColumns=True)
              .unionByName(asked, allowMissingColumns=True))
@@ -88,7 +101,7 @@ def price_leadership(history: DataFrame, places: DataFrame, owners: DataFrame, d
     # At one instant prices start and end first, then changes are asked about, then come the answers, which are
     # too early for them.
     kind = F.when(F.col("leader").isNotNull(), 1).when(F.col("direction") != 0, 2).otherwise(0)
-    keys = ["market", "owner", "slice"]
+    keys = [*MARKET, "owner", "slice"]
     past = Window.partitionBy(*keys).orderBy(F.col("time").asc_nulls_first(), "kind").rowsBetween(
         Window.unboundedPreceding, 0)
     future = Window.partitionBy(*keys).orderBy(F.col("time").desc_nulls_last(), "kind").rowsBetween(
@@ -100,6 +113,9 @@ def price_leadership(history: DataFrame, places: DataFrame, owners: DataFrame, d
                 .withColumn("next", F.when(F.col("direction") > 0, following(1)).otherwise(following(-1)))
                 .where("kind = 1 AND prices > 0"))
     soon = F.col("next") <= F.col("time") + F.lit(dt.timedelta(days=days))
-    return (answered.groupBy("leader", F.col("owner").alias("follower"))
-            .agg(F.sum("changes").alias("changes"), F.sum(F.when(soon, F.col("changes")).otherwise(0)).alias("followed"))
-            .withColumn("follow_share", F.col("followed") / F.col("changes")))
+    pairs = answered.groupBy("leader", "owner").agg(
+        F.sum("changes").alias("changes"), F.sum(F.when(soon, F.col("changes")).otherwise(0)).alias("followed"))
+    return (pairs.join(names.withColumnRenamed("name", "follower"), "owner")
+            .join(names.withColumnRenamed("owner", "leader"), "leader")
+            .select(F.col("name").alias("leader"), "follower", "changes", "followed",
+                    (F.col("followed") / F.col("changes")).alias("follow_share")))

@@ -95,6 +95,8 @@ def test_price_leadership(spark, made_up, days, scale, monkeypatch):
         table, spark.createDataFrame([(store, place) for store in places for place in places[store]] * 2,
                                      "id long, census_division_id string"),
         spark.createDataFrame(list(owners.items()), "id long, owner string"), days)
+    sorts = [line for line in got._jdf.queryExecution().sparkPlan().toString().splitlines() if "Window [" in line]
+    assert sorts and not any("market" in line for line in sorts)  # Markets are numbers there.
     got = got.collect()
     assert {(row["leader"], row["follower"]): (row["changes"], row["followed"]) for row in got} == {
         pair: (changes[pair], followed[pair]) for pair in changes} and len(got) == 12
