@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from pricetide.operators.intervals import expand_to_days, live_on
-from pricetide.plans import jobs, stores
+from pricetide.plans import daily, jobs, stores
 from pricetide.sources import sinks
 from pricetide.streaming import jobs as streams
 
@@ -107,6 +107,27 @@ def test_latest_metrics_read_one_month(spark, small):
     assert density == {row["id"]: row["product_listings"] for row in jobs.fct_census_division(spark, small).collect()}
 
 
+def test_equal_keys_lie_together(spark):
+    """Rows of one product, place and day have the same key, which a stored table holds almost for free.
+    The listings are made up: 40 products, each in two currencies."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    history = spark.range(80).select(
+        F.lit(1).cast("long").alias("store_id"), (F.col("id") % 40).alias("product_id"),
+        F.when(F.col("id") < 40, "CAD").otherwise("USD").alias("currency"), F.lit("kg").alias("unit"),
+        F.lit(2).cast("decimal(18,6)").alias("price"), F.expr("timestamp_ntz'2024-01-01 10:00:00'").alias("effective_from"),
+        F.expr("timestamp_ntz'2024-01-03 10:00:00'").alias("effective_to"))
+    places = spark.createDataFrame([(1, "ON", "3501")], "id long, region_code string, census_division_id string")
+    names = spark.createDataFrame([("3501", "Made up")], "id string, name string")
+    spark.conf.set(setting, "false")
+    try:
+        metrics = daily.daily_product_metrics(history, places, names)
+        rows = metrics.select("md5_key", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(rows) == 80 * 2 * 3 and len({row["task"] for row in rows}) > 1
+    assert len(set(rows)) == len({row["md5_key"] for row in rows}) == 40 * 2 * 3
+
+
 def test_refresh_skips_versions_of_other_times(spark, small):
     """Both dates are compared where the files are read, and the result is that of all days."""
     history = spark.read.parquet(f"{small}/product_listings_history.parquet")
