@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from pricetide.operators.intervals import expand_to_days, live_on
 from pricetide.plans import daily, jobs, stores
+from pricetide.session import work_dir
 from pricetide.sources import sinks
 from pricetide.streaming import jobs as streams
 
@@ -73,6 +74,25 @@ def test_refresh_survives_a_stop(spark, small, monkeypatch):
     assert sorted(map(str, again)) == sorted(map(str, full))
 
 
+def test_refresh_writes_days_once(spark, small):
+    """New days go straight to the table, without a copy in the checkpoint folder."""
+    table = jobs.product_timeseries_metrics(spark, small, "2024-12-24")
+    earlier = table.where("calendar_date < '2024-12-22'")
+    fresh = jobs.daily_metrics(spark, small, start="2024-12-22")
+    want = earlier.unionByName(fresh).localCheckpoint()
+    scratch = os.path.join(work_dir(spark), "pricetide")
+    before = set(os.listdir(scratch))
+    same(jobs.refresh_daily_table(spark, fresh, "2024-12-22"), want)
+    assert set(os.listdir(scratch)) == before
+
+
+def test_refresh_without_new_days(spark, small):
+    """Where nothing is listed any more from a day on, the table ends before it."""
+    table = jobs.product_timeseries_metrics(spark, small)
+    want = table.where("calendar_date < '2024-11-01'").localCheckpoint()
+    same(jobs.refresh_daily_table(spark, table.limit(0), "2024-11-01"), want)
+
+
 def test_table_of_another_source_is_rebuilt(spark, small, data_dir):
     other = os.path.join(data_dir, "odd")
     jobs.product_timeseries_metrics(spark, other, "2024-12-24")
